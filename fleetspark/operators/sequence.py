@@ -35,16 +35,19 @@ def _order_cols(order: Sequence[str], descending: bool = False) -> list[Column]:
 
 
 def with_positions(df: DataFrame, part: Sequence[str], order: Sequence[str], chunk: Column,
-                   pos_col: str = "_pos", total_col: str | None = None) -> DataFrame:
+                   pos_col: str = "_pos", total_col: str | None = None,
+                   weight: Column | None = None) -> DataFrame:
     """Adds the 0-based position of each row within ``part`` in ``order``.
 
     ``chunk`` must never decrease along ``order`` within a partition.  The
     order must be total (unique) for positions to be deterministic.  With
-    ``total_col`` the partition's row count is added as well.
+    ``total_col`` the partition's row count is added as well.  With a 0/1
+    ``weight``, the position counts only earlier rows of weight 1.
     """
     part = list(part)
-    d = df.withColumn("_chunk", chunk)
-    counts = d.groupBy(*part, "_chunk").agg(F.count(F.lit(1)).alias("_cnt"))
+    w = F.lit(1) if weight is None else weight
+    d = df.withColumn("_chunk", chunk).withColumn("_w", w.cast("long"))
+    counts = d.groupBy(*part, "_chunk").agg(F.sum("_w").alias("_cnt"))
     running = Window.partitionBy(*part).orderBy("_chunk")
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_cnt").over(running.rowsBetween(UNBOUNDED, -1)), F.lit(0)))
@@ -52,11 +55,15 @@ def with_positions(df: DataFrame, part: Sequence[str], order: Sequence[str], chu
     if total_col:
         offsets = offsets.withColumn(total_col, F.sum("_cnt").over(Window.partitionBy(*part)))
         keep.append(total_col)
-    local = d.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*part, "_chunk").orderBy(*_order_cols(order))) - 1)
+    in_chunk = Window.partitionBy(*part, "_chunk").orderBy(*_order_cols(order))
+    if weight is None:
+        local = d.withColumn("_local", F.row_number().over(in_chunk) - 1)
+    else:
+        local = d.withColumn("_local", F.coalesce(
+            F.sum("_w").over(in_chunk.rowsBetween(UNBOUNDED, -1)), F.lit(0)))
     joined = local.join(offsets.select(*keep), [*part, "_chunk"], "inner")
     return joined.withColumn(pos_col, (F.col("_offset") + F.col("_local")).cast("long")).drop(
-        "_offset", "_local", "_chunk")
+        "_offset", "_local", "_chunk", "_w")
 
 
 def lag_by_position(df: DataFrame, part: Sequence[str], values: dict[str, str], k: int,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetspark.operators import sampling, timeseries
+from fleetspark.operators import grouped, sampling, timeseries
 from fleetspark.plans.base import open_tables, utc_date
 from fleetspark.session import shared_dir
 
@@ -190,3 +190,23 @@ def stratified_inspection_sample(spark: SparkSession, data_dir: str) -> DataFram
     picked = sampling.stratified_sample(rows, "delayed_label", 0.004, {1: 1 / 16, 0: 15 / 16}, seed=42)
     return picked.select("reading_id", F.col("delayed_label").cast("double").alias("defect"),
                          "timestamp", "device_id")
+
+
+def per_device_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A pandas trip summary run per (device, trip) group of readings."""
+    r = open_tables(spark, data_dir).readings.where(F.col("device_id").isNotNull()).select(
+        "device_id", "trip_id", "timestamp", "reading_id", "temperature", "rotation_speed", "air_pressure")
+    return grouped.grouped_apply(r, ["device_id", "trip_id"], ["timestamp", "reading_id"],
+                                 grouped.trip_summary, grouped.TRIP_SUMMARY_SCHEMA)
+
+
+TRIP_SUMMARY_SQL = """
+WITH o AS (
+  SELECT device_id, trip_id, timestamp, temperature, rotation_speed,
+         air_pressure - lag(air_pressure) OVER (PARTITION BY device_id, trip_id ORDER BY timestamp, reading_id) AS dp
+  FROM readings WHERE device_id IS NOT NULL)
+SELECT device_id, trip_id, count(*) AS readings, min(timestamp) AS started_at, max(timestamp) AS ended_at,
+       epoch(max(timestamp) - min(timestamp)) / 60.0 AS minutes, avg(temperature) AS mean_temperature,
+       max(rotation_speed) AS max_rotation_speed, CAST(count(CASE WHEN dp < 0 THEN 1 END) AS BIGINT) AS pressure_drops
+FROM o GROUP BY device_id, trip_id
+"""

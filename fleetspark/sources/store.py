@@ -36,6 +36,15 @@ class Store:
     def table_name(self, name: str) -> str:
         return f"{self.database}.{name}"
 
+    def register(self, name: str, comment: str | None = None) -> bool:
+        """Names an existing table folder (a stream sink, say) in the catalog."""
+        try:
+            self.spark.read.parquet(self.path(name)).schema
+        except Exception:  # nothing written yet
+            return False
+        self._register(name, comment)
+        return True
+
     def _register(self, name: str, comment: str | None) -> None:
         full = self.table_name(name)
         self.spark.sql(f"DROP TABLE IF EXISTS {full}")

@@ -26,6 +26,7 @@ def start_anomaly_stream(readings_stream: DataFrame, store: Store, name: str = "
 def run_anomaly_stream(readings_stream: DataFrame, store: Store, name: str = "anomaly_detected") -> DataFrame:
     """One triggered run; returns the anomaly table."""
     start_anomaly_stream(readings_stream, store, name).awaitTermination()
+    store.register(name, "Readings meeting the lenient anomaly rules")
     return store.read(name)
 
 

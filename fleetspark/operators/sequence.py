@@ -34,36 +34,56 @@ def _order_cols(order: Sequence[str], descending: bool = False) -> list[Column]:
             for c in order]
 
 
-def with_positions(df: DataFrame, part: Sequence[str], order: Sequence[str], chunk: Column,
+def with_positions(df: DataFrame, part: Sequence[str], order: Sequence[str], chunk,
                    pos_col: str = "_pos", total_col: str | None = None,
                    weight: Column | None = None) -> DataFrame:
     """Adds the 0-based position of each row within ``part`` in ``order``.
 
-    ``chunk`` must never decrease along ``order`` within a partition.  The
-    order must be total (unique) for positions to be deterministic.  With
-    ``total_col`` the partition's row count is added as well.  With a 0/1
-    ``weight``, the position counts only earlier rows of weight 1.
+    ``chunk`` (a column, or a list of columns from coarse to fine) must never
+    decrease along ``order`` within a partition.  Offsets are summed level by
+    level: across coarse chunks over a small per-chunk summary, then across
+    the fine chunks inside each coarse one, so no summary window grows with
+    the data and rows are numbered only within the finest chunk.  The order
+    must be total for positions to be deterministic.  With ``total_col`` the
+    partition's row count is added; with a 0/1 ``weight``, positions count
+    only earlier rows of weight 1.
     """
     part = list(part)
+    levels = list(chunk) if isinstance(chunk, (list, tuple)) else [chunk]
+    names = [f"_chunk{i}" for i in range(len(levels))]
     w = F.lit(1) if weight is None else weight
-    d = df.withColumn("_chunk", chunk).withColumn("_w", w.cast("long"))
-    counts = d.groupBy(*part, "_chunk").agg(F.sum("_w").alias("_cnt"))
-    running = Window.partitionBy(*part).orderBy("_chunk")
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_cnt").over(running.rowsBetween(UNBOUNDED, -1)), F.lit(0)))
-    keep = [*part, "_chunk", "_offset"]
+    d = df.withColumns({n: c for n, c in zip(names, levels)}).withColumn("_w", w.cast("long"))
+    counts = d.groupBy(*part, *names).agg(F.sum("_w").alias("_cnt"))
+    offsets = None
+    for i, name in enumerate(names):
+        outer = [*part, *names[:i]]
+        level = counts.groupBy(*outer, name).agg(F.sum("_cnt").alias("_lvl"))
+        running = Window.partitionBy(*outer).orderBy(name).rowsBetween(UNBOUNDED, -1)
+        level = level.select(*outer, name, F.coalesce(F.sum("_lvl").over(running), F.lit(0)).alias(f"_off{i}"))
+        offsets = level if offsets is None else offsets.join(level, outer, "inner")
+    offsets = offsets.withColumn("_offset", sum((F.col(f"_off{i}") for i in range(len(names))), F.lit(0)))
+    keep = [*part, *names, "_offset"]
     if total_col:
-        offsets = offsets.withColumn(total_col, F.sum("_cnt").over(Window.partitionBy(*part)))
+        totals = counts.groupBy(*part).agg(F.sum("_cnt").alias(total_col))
+        if part:
+            offsets = offsets.join(totals, part, "inner")
+        else:  # one global total: a scalar subquery
+            offsets = offsets.withColumn(total_col, totals.select(total_col).scalar())
         keep.append(total_col)
-    in_chunk = Window.partitionBy(*part, "_chunk").orderBy(*_order_cols(order))
+    in_chunk = Window.partitionBy(*part, *names).orderBy(*_order_cols(order))
     if weight is None:
         local = d.withColumn("_local", F.row_number().over(in_chunk) - 1)
     else:
         local = d.withColumn("_local", F.coalesce(
             F.sum("_w").over(in_chunk.rowsBetween(UNBOUNDED, -1)), F.lit(0)))
-    joined = local.join(offsets.select(*keep), [*part, "_chunk"], "inner")
+    joined = local.join(offsets.select(*keep), [*part, *names], "inner")
     return joined.withColumn(pos_col, (F.col("_offset") + F.col("_local")).cast("long")).drop(
-        "_offset", "_local", "_chunk", "_w")
+        "_offset", "_local", "_w", *names)
+
+
+def second_chunks(ts: str = "timestamp") -> list[Column]:
+    """Coarse-to-fine chunks for orders over the whole fleet: hour, then second."""
+    return [F.date_trunc("hour", F.col(ts)), F.unix_seconds(F.col(ts))]
 
 
 def lag_by_position(df: DataFrame, part: Sequence[str], values: dict[str, str], k: int,

@@ -58,7 +58,7 @@ def test_no_window_over_a_whole_device(spark, query):
     assert specs
     for spec in specs:
         # A window ordered by the rows' own time or id must also be keyed by a
-        # chunk or block; windows keyed by the device alone only run over
-        # small per-chunk summaries.
+        # chunk, block or value bucket; windows keyed by the device alone only
+        # run over small per-chunk summaries.
         if "reading_id" in spec or "timestamp" in spec:
-            assert "_chunk" in spec or "_blk" in spec, spec
+            assert any(key in spec for key in ("_chunk", "_blk", "_b,", "_b ")), spec

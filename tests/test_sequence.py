@@ -91,3 +91,21 @@ def test_stratified_quotas(spark):
     counts = {r[0]: r[1] for r in out.groupBy("label").count().collect()}
     assert counts == {1: 50, 0: 750}
     assert out.select("reading_id").distinct().count() == 800
+
+
+def test_exact_knn_with_a_group_of_copies_matches_brute_force(spark):
+    import math
+
+    from fleetspark.operators import knn
+
+    rng = random.Random(5)
+    rows = [(f"c{i:03d}", [1.0, 2.0]) for i in range(40)]
+    rows += [(f"p{i:03d}", [1.0 + 0.05 * i, 2.0]) for i in range(1, 15)]
+    rows += [(f"r{i:03d}", [rng.gauss(0, 3), rng.gauss(0, 3)]) for i in range(60)]
+    vecs = dict(rows)
+    got = {}
+    for r in knn.exact_knn(spark.createDataFrame(rows, "id string, v array<double>"), "id", "v", 3).collect():
+        got.setdefault(r["q_id"], []).append((r["rank"], r["n_id"]))
+    for q in vecs:
+        want = [n for _, n in sorted((math.dist(vecs[q], vecs[n]), n) for n in vecs if n != q)[:3]]
+        assert [n for _, n in sorted(got[q])] == want, q

@@ -26,6 +26,11 @@ def device_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.coalesce(F.col("device_id"), F.lit(""))), F.lit(buckets)).cast("int")
 
 
+def with_device_bucket(df: DataFrame, buckets: int = 64) -> DataFrame:
+    """Adds the device bucket, for storing readings or inspections partitioned by it."""
+    return df.withColumn("_bucket", device_bucket(buckets))
+
+
 def refresh_views(store: Store, readings: DataFrame, inspections: DataFrame,
                   profile: str = "lenient", buckets: int = 64) -> DataFrame:
     """Recomputes and replaces silver, then gold; returns gold."""
@@ -50,8 +55,10 @@ def refresh_changed_devices(store: Store, readings: DataFrame, inspections: Data
     touched = F.broadcast(touched)
 
     def in_scope(df: DataFrame) -> DataFrame:
-        return df.withColumn("_bucket", device_bucket(buckets)).join(
-            touched, "_bucket", "left_semi").drop("_bucket")
+        # Tables stored partitioned by the device bucket are pruned to the
+        # touched partitions; others are filtered by the computed bucket.
+        keyed = df if "_bucket" in df.columns else df.withColumn("_bucket", device_bucket(buckets))
+        return keyed.join(touched, "_bucket", "left_semi").drop("_bucket")
 
     silver = medallion.silver_hourly(in_scope(readings), in_scope(inspections), profile).withColumn(
         "_bucket", device_bucket(buckets))

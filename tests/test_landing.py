@@ -182,3 +182,17 @@ def test_schema_merge_write_and_comments(spark):
     repairs = spark.createDataFrame([("M2", 3)], "model_id string, repair_price long")
     cov = catalog.publish_price_tables(store, prices, repairs, _fixture_readings(spark).limit(0))
     assert cov.count() == 2 and store.comment("list_price") == catalog.LIST_PRICE_COMMENT
+
+
+def test_refresh_prunes_tables_stored_by_device_bucket(spark, tmp_path):
+    r, i = _fixture_readings(spark), _fixture_inspections(spark)
+    path = str(tmp_path / "readings")
+    refresh.with_device_bucket(r, 4).write.partitionBy("_bucket").parquet(path)
+    stored = spark.read.parquet(path)
+    store = _store(spark)
+    refresh.refresh_views(store, r, i, buckets=4)
+    late = r.where("reading_id = 6")
+    gold = refresh.refresh_changed_devices(store, stored, i, late, i.limit(0), buckets=4)
+    full = medallion.gold_device_metrics(medallion.silver_hourly(r, i))
+    assert gold.select(*full.columns).exceptAll(full).count() == 0
+    assert full.exceptAll(gold.select(*full.columns)).count() == 0

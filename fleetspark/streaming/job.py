@@ -2,8 +2,10 @@
 
 Drains both landing folders into bronze (stream stages first), streams new
 sensor bronze rows through the lenient anomaly rule into ``anomaly_detected``,
-then recomputes silver and gold from bronze and returns plant defect rates.
-A run that finds no new file ingests nothing and leaves every table as it is.
+then brings silver and gold up to date: the first run computes them whole,
+later runs recompute only the device buckets that received rows (the rows
+of files ingested in this run).  A run that finds no new file ingests
+nothing and leaves every table as it is.
 """
 
 from __future__ import annotations
@@ -40,15 +42,36 @@ class FleetJob:
 
     def run(self) -> dict:
         """One run; returns what was ingested.  Tables change only if rows arrived."""
+        seen = {job.kind: self._files(job) for job in (self.sensor, self.inspection)}
         ingested = {"sensor": self.sensor.run_once(), "inspection": self.inspection.run_once()}
         new_rows = sum(m.get("rows", 0) for m in ingested.values())
-        if new_rows or not self._has(refresh.GOLD):
+        if not new_rows and self._has(refresh.GOLD):
+            return ingested
+        if self._has(self.sensor.bronze_name):
             schema = self.sensor.bronze().schema
             stream = self.spark.readStream.schema(schema).parquet(self.store.path(self.sensor.bronze_name))
             anomalies.run_anomaly_stream(stream, self.store)
+        if not self._has(refresh.GOLD):
             refresh.refresh_views(self.store, self.readings(), self.inspections())
+        else:
+            fresh_readings = self._new_rows(self.sensor, seen["sensor"], landing.SENSOR_HINTS)
+            fresh_inspections = self._new_rows(self.inspection, seen["inspection"], landing.INSPECTION_HINTS)
+            refresh.refresh_changed_devices(self.store, self.readings(), self.inspections(),
+                                            fresh_readings, fresh_inspections)
         return ingested
 
+    def _files(self, job: LandingIngest) -> DataFrame | None:
+        """Source files already in a bronze table, materialized before the run."""
+        if not self._has(job.bronze_name):
+            return None
+        return job.bronze().select("source_file").distinct().checkpoint(eager=True)
+
+    def _new_rows(self, job: LandingIngest, seen: DataFrame | None, hints) -> DataFrame:
+        rows = job.bronze()
+        if seen is not None:
+            rows = rows.join(seen, "source_file", "left_anti")
+        return rows.select(*hints)
+
     def _has(self, name: str) -> bool:
         try:
             self.store.table(name).schema

@@ -68,7 +68,7 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 1024, end_id: int = 2,
-                   pieces_per_bucket: int = 20_000) -> DataFrame:
+                   pieces_per_bucket: int = 4_000) -> DataFrame:
     """Pieces of tokenized documents and their places in sequences of at most ``length`` tokens.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document

@@ -5,8 +5,8 @@ smallest hash.  So each text is cut into segments of string starts
 that share one anchor, Spark counts segments and anchors, and only segments whose
 anchor has several different segments need a closer look.  Each group of
 documents contributes those as a shard.  The transforms of all shards merge
-by refining their interleaving one character at a time, and after as many
-rounds as a string has bytes, starts that still share a block have the whole
+by refining their interleaving a few characters at a time, and once that has
+covered the length of a string, starts that still share a block have the whole
 string in common.  Suffixes are sorted within their shard only.
 """
 
@@ -73,7 +73,7 @@ def _shard_order(text: np.ndarray, length: int) -> np.ndarray:
     """Positions of a cyclic text sorted by their first ``length`` symbols, by doubling."""
     n = len(text)
     at, rank, depth = np.arange(n), np.zeros(n, np.int64), 0
-    for k in range(min(6, length)):
+    for k in range(min(7, length)):
         rank = rank * 257 + text[(at + k) % n]
         depth += 1
     while True:
@@ -89,13 +89,21 @@ def merge_transforms(texts: list[np.ndarray], length: int) -> tuple[np.ndarray,
 
     Positions share a block if their next ``length`` symbols agree.  ``shard``
     says which shard each place of the merged order belongs to; a round deals
-    the places out by the symbol before them, as that shard's transform gives it.
+    the places out by the few symbols before them, as that shard's transform
+    gives them.
     """
     orders = [_shard_order(t, length) for t in texts]
-    before = np.concatenate([t[o - 1] for t, o in zip(texts, orders, strict=True)])
+    for step in (5, 4, 2, 1):  # symbols per round: as many as 16 bits can tell apart here
+        if length % step:
+            continue
+        codes = [sum(np.roll(t, k + 1).astype(np.int64) * 257**k for k in range(step)) for t in texts]
+        kinds, before = np.unique(np.concatenate([c[o] for c, o in zip(codes, orders, strict=True)]), return_inverse=True)
+        if len(kinds) < 2**16:
+            break
+    before = before.astype(np.uint16) if len(kinds) < 2**16 else before
     shard = np.repeat(np.arange(len(texts), dtype=np.uint16), [len(t) for t in texts])
     block, symbols = np.zeros(len(shard), np.int32), np.empty_like(before)
-    for _ in range(length):
+    for _ in range(length // step):
         symbols[np.argsort(shard, kind="stable")] = before
         dealt = np.argsort(symbols, kind="stable")
         shard, symbol, old = shard[dealt], symbols[dealt], block[dealt]
@@ -133,7 +141,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, docs_per_group: in
     if length < GRAM:
         raise ValueError(f"strings need at least {GRAM} bytes")
     groups = max(1, -(-docs.count() // docs_per_group))
-    ranges = max(1, groups // 2)
+    ranges = 2 * groups
     dealt = (docs.select(F.col("doc_id").cast("long"), "text")
              .withColumn("group", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(groups)).cast("int"))
              .repartition("group"))

@@ -36,12 +36,10 @@ def schema_merge_write(store: Store, name: str, df: DataFrame) -> DataFrame:
     difference against the previous version) to ``<name>_changes`` with the
     commit version, so readers can follow the table's change feed.
     """
-    try:
+    previous, old_columns = None, []
+    if store.exists(name):
         previous = store.table(name).cache()
-        previous.count()
         old_columns = previous.columns
-    except Exception:  # first write: no previous version
-        previous, old_columns = None, []
     merged = df
     if previous is not None:
         merged = df.unionByName(previous.limit(0), allowMissingColumns=True)
@@ -63,11 +61,10 @@ def schema_merge_write(store: Store, name: str, df: DataFrame) -> DataFrame:
 
 
 def _next_version(store: Store, name: str) -> int:
-    try:
-        row = store.table(f"{name}_changes").agg(F.max("_commit_version")).collect()[0][0]
-        return 0 if row is None else row + 1
-    except Exception:  # no change feed yet
+    if not store.exists(f"{name}_changes"):
         return 0
+    row = store.table(f"{name}_changes").agg(F.max("_commit_version")).collect()[0][0]
+    return 0 if row is None else row + 1
 
 
 def change_feed(store: Store, name: str) -> DataFrame:

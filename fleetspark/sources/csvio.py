@@ -13,7 +13,8 @@ from fleetspark.sources.landing import INSPECTION_HINTS, SENSOR_HINTS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 CSV_OPTIONS = {"header": "true", "timestampFormat": TIMESTAMP_FORMAT, "timeZone": "UTC",
-               "escape": '"'}
+               "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+EMPTY = "\x00"  # how an empty string, written as "", is told from NULL on reading
 
 
 def _schema(hints) -> str:
@@ -31,10 +32,11 @@ def csv_append(df: DataFrame, folder: str) -> None:
 
 def csv_scan(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
     """Reads header CSV; every column a string unless a schema is given."""
-    reader = spark.read.options(**CSV_OPTIONS)
-    if schema is None:
-        return reader.option("inferSchema", "false").csv(folder)
-    return reader.schema(schema).option("enforceSchema", "false").csv(folder)
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY)
+    df = (reader.option("inferSchema", "false") if schema is None else
+          reader.schema(schema).option("enforceSchema", "false")).csv(folder)
+    return df.select(*[F.when(F.col(f"`{c}`") == EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) if kind == "string"
+                       else F.col(f"`{c}`") for c, kind in df.dtypes])
 
 
 def export_landing_csv(readings: DataFrame, inspections: DataFrame, sensor_dir: str,

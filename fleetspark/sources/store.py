@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetspark.session import run_dir
@@ -38,13 +39,21 @@ class Store:
 
     def register(self, name: str, comment: str | None = None) -> bool:
         """Names an existing table folder (a stream sink, say) in the catalog."""
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-        except Exception:  # nothing written yet
+        if not self.exists(name):
             return False
         self._register(name, comment)
         return True
 
+    def exists(self, name: str) -> bool:
+        """Whether the table has data files; any other trouble with reading it is an error."""
+        try:
+            self.spark.read.parquet(self.path(name)).schema
+        except AnalysisException as e:
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
+        return True
+
     def _register(self, name: str, comment: str | None) -> None:
         full = self.table_name(name)
         self.spark.sql(f"DROP TABLE IF EXISTS {full}")

@@ -3,9 +3,10 @@
 Drains both landing folders into bronze (stream stages first), streams new
 sensor bronze rows through the lenient anomaly rule into ``anomaly_detected``,
 then brings silver and gold up to date: the first run computes them whole,
-later runs recompute only the device buckets that received rows (the rows
-of files ingested in this run).  A run that finds no new file ingests
-nothing and leaves every table as it is.
+later runs recompute only the device buckets that received rows.  Which
+files gold contains is recorded after gold is written, so a run that fails
+at any point is made up for by the next.  A run that finds no new file
+leaves every table as it is.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from fleetspark.sources.store import Store
 from fleetspark.streaming import anomalies, refresh
 from fleetspark.streaming.ingest import LandingIngest
 
+REFRESHED = "refreshed_files"
+
 
 @dataclass
 class FleetJob:
@@ -42,42 +45,32 @@ class FleetJob:
 
     def run(self) -> dict:
         """One run; returns what was ingested.  Tables change only if rows arrived."""
-        seen = {job.kind: self._files(job) for job in (self.sensor, self.inspection)}
         ingested = {"sensor": self.sensor.run_once(), "inspection": self.inspection.run_once()}
-        new_rows = sum(m.get("rows", 0) for m in ingested.values())
-        if not new_rows and self._has(refresh.GOLD):
-            return ingested
-        if self._has(self.sensor.bronze_name):
+        jobs = (self.sensor, self.inspection)
+        pending = self._pending().checkpoint(eager=True)
+        if self.store.exists(self.sensor.bronze_name):
             schema = self.sensor.bronze().schema
             stream = self.spark.readStream.schema(schema).parquet(self.store.path(self.sensor.bronze_name))
             anomalies.run_anomaly_stream(stream, self.store)
-        if not self._has(refresh.GOLD):
+        if not self.store.exists(refresh.GOLD):
             refresh.refresh_views(self.store, self.readings(), self.inspections())
+        elif pending.isEmpty():
+            return ingested
         else:
-            fresh_readings = self._new_rows(self.sensor, seen["sensor"], landing.SENSOR_HINTS)
-            fresh_inspections = self._new_rows(self.inspection, seen["inspection"], landing.INSPECTION_HINTS)
-            refresh.refresh_changed_devices(self.store, self.readings(), self.inspections(),
-                                            fresh_readings, fresh_inspections)
+            fresh = [job.bronze().join(pending.where(F.col("kind") == job.kind), "source_file", "left_semi")
+                     .select(*hints) for job, hints in zip(jobs, (landing.SENSOR_HINTS, landing.INSPECTION_HINTS), strict=True)]
+            refresh.refresh_changed_devices(self.store, self.readings(), self.inspections(), *fresh)
+        pending.write.mode("append").parquet(self.store.path(REFRESHED))
         return ingested
 
-    def _files(self, job: LandingIngest) -> DataFrame | None:
-        """Source files already in a bronze table, materialized before the run."""
-        if not self._has(job.bronze_name):
-            return None
-        return job.bronze().select("source_file").distinct().checkpoint(eager=True)
-
-    def _new_rows(self, job: LandingIngest, seen: DataFrame | None, hints) -> DataFrame:
-        rows = job.bronze()
-        if seen is not None:
-            rows = rows.join(seen, "source_file", "left_anti")
-        return rows.select(*hints)
-
-    def _has(self, name: str) -> bool:
-        try:
-            self.store.table(name).schema
-            return True
-        except Exception:  # no files written yet
-            return False
+    def _pending(self) -> DataFrame:
+        """Files whose rows are in bronze but not yet in gold."""
+        files = [job.bronze().select("source_file", F.lit(job.kind).alias("kind")).distinct()
+                 for job in (self.sensor, self.inspection)]
+        files = files[0].union(files[1])
+        if self.store.exists(REFRESHED):
+            files = files.join(self.store.table(REFRESHED), ["source_file", "kind"], "left_anti")
+        return files
 
     def factory_defect_rate(self) -> DataFrame:
         gold = self.store.table(refresh.GOLD).drop("_bucket")

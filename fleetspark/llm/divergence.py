@@ -139,7 +139,9 @@ def score_documents(docs: DataFrame, common_words: dict = COMMON_WORDS, characte
 
 def keep_natural(docs: DataFrame, **rules) -> DataFrame:
     """The documents that pass, with their own columns."""
-    return score_documents(docs, **rules).filter("kept").select("row.*")
+    scored = score_documents(docs, **rules)
+    # The row number, never negative, keeps Spark from moving the filter below and repeating all steps in it.
+    return scored.select("row", (F.col("kept") & (F.monotonically_increasing_id() >= 0)).alias("kept")).filter("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,16 @@ def maintenance_by_product_line(gold: DataFrame, repair_prices: DataFrame) -> Da
         F.sum("cost").cast("bigint").alias("maintenance_cost"))
 
 
+def maintenance_by_factory(gold: DataFrame, repair_prices: DataFrame) -> DataFrame:
+    """Defective devices per plant and model, and their repair cost (NULL without a price)."""
+    defective = (gold.where((F.col("defect") == 1) & F.col("device_id").isNotNull())
+                 .groupBy("factory_id", "model_id").agg(F.countDistinct("device_id").alias("defective_devices")))
+    prices = broadcast_if_small(repair_prices.select("model_id", "repair_price"))
+    return defective.join(prices, "model_id", "left").select(
+        "factory_id", "model_id", "defective_devices",
+        (F.col("defective_devices") * F.col("repair_price")).cast("bigint").alias("maintenance_cost"))
+
+
 def anomalous_device_alert(readings: DataFrame, threshold: int = 0) -> DataFrame:
     """Distinct devices with lenient anomalies, and whether that exceeds the threshold."""
     counted = anomaly_any(readings.select("device_id", "delay", "rotation_speed", "temperature",

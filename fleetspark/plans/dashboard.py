@@ -142,6 +142,20 @@ GROUP BY 1
 """
 
 
+def maintenance_by_factory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair cost of defective devices per plant and engine model."""
+    t = open_tables(spark, data_dir)
+    return reports.maintenance_by_factory(_gold(spark, data_dir), t.repair_prices)
+
+
+MAINTENANCE_BY_FACTORY_SQL = f"""
+SELECT g.factory_id, g.model_id, count(DISTINCT g.device_id) AS defective_devices,
+       CAST(count(DISTINCT g.device_id) * max(p.repair_price) AS BIGINT) AS maintenance_cost
+FROM ({GOLD_DEVICE_METRICS_SQL}) g LEFT JOIN repair_prices p ON g.model_id = p.model_id
+WHERE g.defect = 1 AND g.device_id IS NOT NULL GROUP BY g.factory_id, g.model_id
+"""
+
+
 # ---------------------------------------------------------------- alerts
 
 def anomalous_device_alert(spark: SparkSession, data_dir: str) -> DataFrame:

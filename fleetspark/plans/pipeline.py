@@ -282,3 +282,13 @@ GROUP BY factory_id ORDER BY defect_rate DESC, factory_id"""
 
 
 FACTORY_DEFECT_RATE_SQL = factory_defect_rate_sql(GOLD_DEVICE_METRICS_SQL)
+
+
+def factory_defect_rate_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant defect rates among inspected readings of valid pressure."""
+    t = open_tables(spark, data_dir)
+    gold = medallion.gold_device_metrics(medallion.silver_hourly(t.readings, t.inspections, "strict"))
+    return medallion.factory_defect_rate(medallion.device_defect_rate(gold))
+
+
+FACTORY_DEFECT_RATE_STRICT_SQL = factory_defect_rate_sql(GOLD_DEVICE_METRICS_STRICT_SQL)

@@ -49,7 +49,8 @@ class Store:
         try:
             self.spark.read.parquet(self.path(name)).schema
         except AnalysisException as e:
-            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            # The second case is a stream sink without a file yet.
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA") or "Unable to infer schema" in str(e):
                 return False
             raise
         return True

@@ -1,6 +1,6 @@
 """Removing byte strings that occur more than once, by merging Burrows-Wheeler transforms.
 
-A string can only repeat where its *anchor* does: the 32 bytes in it with the
+A string can only repeat where its *anchor* does: the 64 bytes in it with the
 smallest hash.  So each text is cut into segments of string starts
 that share one anchor, Spark counts segments and anchors, and only segments whose
 anchor has several different segments need a closer look.  Each group of
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fleetspark.llm.words import _BYTE_CODES, mix, powers, slices, text_bytes
 from fleetspark.sources.tables import read_table
 
-GRAM = 32
+GRAM = 64
 
 
 class Segments:

@@ -39,6 +39,19 @@ def assign_trips(readings: DataFrame) -> DataFrame:
     return dated.join(ranked, ["device_id", "date"], "inner")
 
 
+def trip_summary(readings: DataFrame) -> DataFrame:
+    """One row per device and trip; a drop is a pressure below that of the reading before it, signs ignored.
+
+    The window holds one device's readings of one day.
+    """
+    pressure = F.abs("air_pressure")
+    before = F.lag(pressure).over(Window.partitionBy("device_id", "trip").orderBy(*TIME_ORDER))
+    return assign_trips(readings).withColumn("_drop", pressure < before).groupBy("device_id", "trip").agg(
+        F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.count("*").alias("readings"),
+        F.avg("temperature").alias("mean_temperature"), F.max("rotation_speed").alias("peak_rotation_speed"),
+        F.count_if("_drop").alias("pressure_drops"))
+
+
 def lagged_airflow(readings: DataFrame, n: int = 5) -> DataFrame:
     """Rotation speed n readings earlier in the trip / current pressure as landed."""
     trip = ["device_id", "trip_id"]

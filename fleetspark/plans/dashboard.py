@@ -335,9 +335,18 @@ def hash_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_planted_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings with 10 % of temperatures blanked and 5 % of pressures negated."""
-    r = open_tables(spark, data_dir).readings.select("reading_id", "temperature", "air_pressure")
-    return scalars.mask_readings(r, 0.10, 0.05, seed=7)
+    """Readings and inspections with planted faults, to try quality rules on.
+
+    10 % of temperatures and 5 % of inspection times are blanked, and 5 % of
+    pressures negated; ``source`` tells the two kinds of rows apart.
+    """
+    t = open_tables(spark, data_dir)
+    readings = scalars.mask_readings(t.readings, 0.10, 0.05, seed=7).select(
+        F.lit("reading").alias("source"), "reading_id", "device_id", "timestamp", "temperature", "air_pressure")
+    inspections = scalars.mask_inspection_times(t.inspections, 0.05, seed=7).select(
+        F.lit("inspection").alias("source"), "device_id", "timestamp", "defect")
+    return readings.unionByName(inspections, allowMissingColumns=True).select(
+        "source", "reading_id", "device_id", "timestamp", "defect", "temperature", "air_pressure")
 
 
 def python_string_function(spark: SparkSession, data_dir: str) -> DataFrame:

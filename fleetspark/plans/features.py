@@ -22,6 +22,25 @@ FROM readings WHERE device_id IS NOT NULL
 """
 
 
+def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Span, size, mean temperature, peak rotation speed and pressure drops of each device's trips."""
+    return timeseries.trip_summary(open_tables(spark, data_dir).readings)
+
+
+TRIP_REPORT_SQL = f"""
+WITH trips AS (
+  SELECT *, CAST(dense_rank() OVER (PARTITION BY device_id ORDER BY {utc_date('timestamp')}) AS INTEGER) AS trip
+  FROM readings WHERE device_id IS NOT NULL),
+steps AS (
+  SELECT *, abs(air_pressure) < lag(abs(air_pressure)) OVER (
+              PARTITION BY device_id, trip ORDER BY timestamp, reading_id) AS drops FROM trips)
+SELECT device_id, trip, min(timestamp) AS started_at, max(timestamp) AS ended_at, count(*) AS readings,
+       avg(temperature) AS mean_temperature, max(rotation_speed) AS peak_rotation_speed,
+       count(*) FILTER (drops) AS pressure_drops
+FROM steps GROUP BY device_id, trip
+"""
+
+
 def lagged_airflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rotation speed five readings earlier in the trip over current pressure."""
     return timeseries.lagged_airflow(open_tables(spark, data_dir).readings).select("reading_id", "airflow")

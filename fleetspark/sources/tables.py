@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 FLEET_TABLES = (
     "readings", "inspections", "landing_lines", "daily_weather", "list_prices",
     "repair_prices", "tickets", "ticket_vectors", "chat_turns", "chat_responses",
-    "eval_cases",
+    "eval_cases", "retrieved_tickets", "ticket_judgements",
 )
 
 

@@ -1,7 +1,7 @@
 """One scheduled run of the whole telemetry job.
 
 Drains both landing folders into bronze (stream stages first), streams new
-sensor bronze rows through the lenient anomaly rule into ``anomaly_detected``,
+sensor bronze rows through the profile's anomaly rule into ``anomaly_detected``,
 then brings silver and gold up to date: the first run computes them whole,
 later runs recompute only the device buckets that received rows.  Which
 files gold contains is recorded after gold is written, so a run that fails
@@ -30,6 +30,7 @@ class FleetJob:
     spark: SparkSession
     zone_root: str
     store: Store
+    profile: str = "lenient"
 
     def __post_init__(self):
         self.sensor = LandingIngest(self.spark, f"{self.zone_root}/landing/raw/sensor", self.store,
@@ -51,15 +52,15 @@ class FleetJob:
         if self.store.exists(self.sensor.bronze_name):
             schema = self.sensor.bronze().schema
             stream = self.spark.readStream.schema(schema).parquet(self.store.path(self.sensor.bronze_name))
-            anomalies.run_anomaly_stream(stream, self.store)
+            anomalies.run_anomaly_stream(stream, self.store, profile=self.profile)
         if not self.store.exists(refresh.GOLD):
-            refresh.refresh_views(self.store, self.readings(), self.inspections())
+            refresh.refresh_views(self.store, self.readings(), self.inspections(), self.profile)
         elif pending.isEmpty():
             return ingested
         else:
             fresh = [job.bronze().join(pending.where(F.col("kind") == job.kind), "source_file", "left_semi")
                      .select(*hints) for job, hints in zip(jobs, (landing.SENSOR_HINTS, landing.INSPECTION_HINTS), strict=True)]
-            refresh.refresh_changed_devices(self.store, self.readings(), self.inspections(), *fresh)
+            refresh.refresh_changed_devices(self.store, self.readings(), self.inspections(), *fresh, self.profile)
         pending.write.mode("append").parquet(self.store.path(REFRESHED))
         return ingested
 

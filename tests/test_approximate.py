@@ -64,3 +64,17 @@ def test_mask_rates_and_determinism(spark):
     assert abs(stats["t"] - 0.10) < 0.01 and abs(stats["p"] - 0.05) < 0.01
     m2 = scalars.mask_readings(df.repartition(3), 0.10, 0.05, seed=3)
     assert m1.exceptAll(m2).count() == 0
+
+
+def test_planted_faults_keep_every_row(spark):
+    path = data_dir("sf0.01")
+    out = dashboard.mask_planted_faults(spark, path)
+    got = {r["source"]: r for r in out.groupBy("source").agg(
+        F.count("*").alias("rows"), F.count("timestamp").alias("times"), F.count("temperature").alias("temperatures"),
+        F.count("defect").alias("defects")).collect()}
+    want = duckdb_frame("SELECT count(*) AS n, count(timestamp) AS times, count(temperature) AS temperatures FROM readings", path).iloc[0]
+    seen = duckdb_frame("SELECT count(*) AS n, count(timestamp) AS times, count(defect) AS defects FROM inspections", path).iloc[0]
+    assert (got["reading"]["rows"], got["reading"]["times"], got["reading"]["defects"]) == (want["n"], want["times"], 0)
+    assert abs(got["reading"]["temperatures"] / want["temperatures"] - 0.9) < 0.01
+    assert (got["inspection"]["rows"], got["inspection"]["defects"]) == (seen["n"], seen["defects"])
+    assert abs(got["inspection"]["times"] / seen["times"] - 0.95) < 0.02

@@ -4,8 +4,9 @@ A document is the set of its five-word shingles, each weighted by how often
 it occurs there and, mildly, by how rare it is in the corpus.  Improved
 consistent weighted sampling draws from two documents the same sample with
 a probability equal to their weighted Jaccard similarity.  Documents that
-agree in a whole band of samples become candidates, and candidates count as
-near copies once their exact weighted similarity reaches the threshold.
+agree in a whole band of samples share a bucket.  All documents of a bucket
+are compared, block against block, unless they are in one class already, and
+count as near copies once their exact weighted similarity reaches the threshold.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from fleetspark.sources.tables import read_table
 
 COUNTERS = 1 << 18  # shared counters of the document frequencies
 DRAWS = 1 << 14  # random triples behind each sample
+PART_BYTES = 1 << 24  # shingles of a part of a bucket
 
 
 def _shingles(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -121,15 +123,53 @@ class Sampler:
         return out
 
 
+def _links_between(ids: np.ndarray, classes: np.ndarray, ours: np.ndarray, theirs: np.ndarray, earlier: np.ndarray,
+                   hashes: list[np.ndarray], weights: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the classes of near copies among two parts of a bucket, or within one part.
+
+    ``ours`` and ``theirs`` are the places of the two parts.  ``earlier`` holds
+    each document's keys of the bands before; who agrees in one of them met there.
+    """
+    sizes = np.array([len(h) for h in hashes])
+    starts = np.cumsum(sizes) - sizes
+    known, place = np.unique(np.concatenate(hashes), return_inverse=True)
+    flat = np.concatenate(weights)
+    total = np.add.reduceat(flat, starts, dtype=np.float64)
+    own, classes, found = np.zeros(len(known), np.float32), classes.copy(), []
+    within = ours is theirs
+    for n, i in enumerate(ours):
+        others = theirs[n + 1:] if within else theirs
+        others = others[classes[others] != classes[i]]
+        others = others[np.minimum(total[others], total[i]) >= threshold * np.maximum(total[others], total[i]) * (1 - 1e-9)]
+        others = others[~(earlier[others] == earlier[i]).any(axis=1)]
+        if not len(others):
+            continue
+        mine = slice(starts[i], starts[i] + sizes[i])
+        own[place[mine]] = flat[mine]
+        ends = np.cumsum(sizes[others])
+        begins = ends - sizes[others]
+        at = np.arange(ends[-1]) + np.repeat(starts[others] - begins, sizes[others])
+        shared = np.add.reduceat(np.minimum(own[place[at]], flat[at]), begins, dtype=np.float64)
+        own[place[mine]] = 0
+        near = others[shared >= threshold * (total[i] + total[others] - shared)]
+        joined, first = np.unique(classes[near], return_index=True)
+        found += [(ids[i], ids[j]) for j in near[first]]
+        classes[np.isin(classes, joined)] = classes[i]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return a, b
+
+
 def near_copy_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5, bands: int = 12, rows: int = 4,
-                      rarity: float = 0.1, seed: int = 11) -> DataFrame:
+                      rarity: float = 0.1, part: int = 512, seed: int = 11) -> DataFrame:
     """Per document id its class: ``doc_id``, ``class_id`` (smallest id in it) and ``kept`` (is that id).
 
     Documents with the same words in the same order form one class at once
-    and go on as one.  In every band, each document is checked against the
-    smallest candidate, and against the smallest of those that also agree in
-    the next band, so that a huge group costs a few checks per document.  With
-    the defaults a pair at the threshold shares a band with 99.8 % chance.
+    and go on as one.  Each document is first checked against the smallest
+    one that it shares a bucket with, which settles most groups.  Then every
+    bucket that still holds several classes is compared whole; those of more
+    than ``part`` documents are split, and their parts meet pair by pair in
+    separate tasks.  With the defaults a pair at the threshold shares a bucket,
+    and so is compared, with 99.8 % chance.
 
     Texts without words, NULL ones included, are in no class but their own.
     Rows without an id are left out.  Rows with equal ids count as one
@@ -160,14 +200,9 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
     copies = full.groupBy("words_key").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
     copies = stored(copies, "copies")
 
-    banded = copies.select(F.col("first").alias("doc_id"), F.posexplode("bands").alias("band", "key"),
-                           F.get("bands", (F.col("band") + 1) % bands).alias("next"))
-    pairs = None
-    for together in (["band", "key"], ["band", "key", "next"]):
-        leaders = banded.groupBy(*together).agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).filter("a < z")
-        found = banded.join(leaders, together).filter("doc_id <> a").select("a", F.col("doc_id").alias("b"))
-        pairs = found if pairs is None else pairs.union(found)
-    pairs = stored(pairs.distinct(), "candidates")
+    banded = copies.select(F.col("first").alias("doc_id"), "bands", F.posexplode("bands").alias("band", "key"))
+    leaders = banded.groupBy("band", "key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).filter("a < z")
+    members = stored(banded.join(leaders.drop("z"), ["band", "key"]), "members")
 
     def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,7 +212,8 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").slice(a, len(cut)),
                     "shingles": pa.array([hashes[c].tobytes() for c in cut], pa.binary()),
-                    "weights": pa.array([weights[c].tobytes() for c in cut], pa.binary())})
+                    "weights": pa.array([weights[c].tobytes() for c in cut], pa.binary()),
+                    "size": pa.array(np.diff(borders) * 12, pa.int64())})
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,24 +226,44 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, shingle: int = 5,
                 near.append(shared >= threshold * (v.sum(dtype=np.float64) + w.sum(dtype=np.float64) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.join(ids, "doc_id", "left_semi")
-                  .mapInArrow(weighted, "doc_id long, shingles binary, weights binary"), "shingles")
-
-    def verified(some: DataFrame) -> DataFrame:
-        for x in "ab":
-            some = some.join(sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"shingles_{x}"),
-                                         F.col("weights").alias(f"weights_{x}")), x)
-        return some.select("a", "b", "shingles_a", "weights_a", "shingles_b", "weights_b").mapInArrow(alike, "a long, b long")
-
-    # Most documents join a class through their smallest candidate; only pairs across classes are left to check.
-    closest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = stored(verified(closest), "links")
-    classes = stored(connected_components(links), "classes")
-    label = {x: classes.select(F.col("id").alias(x), F.col("component").alias(f"class_{x}")) for x in "ab"}
-    across = (pairs.join(closest, ["a", "b"], "left_anti").join(label["a"], "a", "left").join(label["b"], "b", "left")
-              .filter(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b"))
-    classes = connected_components(links.union(verified(across)))
+    sets = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+                  .mapInArrow(weighted, "doc_id long, shingles binary, weights binary, size long").filter("size > 0"), "shingles")
+
+    closest = members.filter("doc_id <> a").groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a"))
+    for x in "ab":
+        closest = closest.join(sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"shingles_{x}"),
+                                           F.col("weights").alias(f"weights_{x}")), x)
+    links = stored(closest.select("a", "b", "shingles_a", "weights_a", "shingles_b", "weights_b")
+                   .mapInArrow(alike, "a long, b long"), "links")
+
+    classes = connected_components(links).withColumnRenamed("id", "doc_id")
+    members = stored(members.drop("a").join(classes, "doc_id", "left").join(sets.select("doc_id", "size"), "doc_id")
+                     .withColumn("class", F.coalesce("component", "doc_id")).drop("component"), "classes")
+    parts = (members.groupBy("band", "key")
+             .agg(F.min("class").alias("low"), F.max("class").alias("high"),
+                  F.ceil(F.greatest(F.count("*") / part, F.sum("size") / PART_BYTES)).cast("int").alias("parts"))
+             .filter("low < high").select("band", "key", "parts"))
+    # Each part of a bucket meets itself and every other part once.
+    dealt = (members.drop("size").join(parts, ["band", "key"])
+             .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+             .drop("parts", "other").join(sets.drop("size"), "doc_id"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        band, low, high = (rows.column(c)[0].as_py() for c in ("band", "low", "high"))
+        own = rows.column("part").to_numpy()
+        ours = np.flatnonzero(own == low)
+        a, b = _links_between(
+            rows.column("doc_id").to_numpy(), rows.column("class").to_numpy(), ours,
+            ours if low == high else np.flatnonzero(own == high),
+            rows.column("bands").combine_chunks().flatten().to_numpy().reshape(len(own), -1)[:, :band],
+            [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("shingles")],
+            [np.frombuffer(x.as_buffer(), np.float32) for x in rows.column("weights")], threshold)
+        return pa.table({"a": a, "b": b})
+
+    classes = connected_components(links.union(
+        dealt.groupBy("band", "key", "low", "high").applyInArrow(compare, "a long, b long")))
 
     firsts = copies.join(classes, copies["first"] == classes["id"], "left").select(
         "words_key", F.coalesce("component", "first").alias("class_id"))

@@ -100,6 +100,18 @@ def test_near_copies(spark, texts):
     assert {r["doc_id"] for r in kept.collect()} == {4, 7, 5, 6, 3, None}
 
 
+def test_near_copies_within_a_template_family(spark):
+    """Documents of one template are alike by 0.72, and 20 pairs among them by 0.84."""
+    template = [f"t{k}" for k in range(400)]
+    texts = {k: template + [f"own{k}x{j}" for j in range(78)] for k in range(240)}
+    for k in range(20):
+        texts[200 + k] = texts[100 + k][:436] + [f"new{k}x{j}" for j in range(42)]
+    docs = spark.createDataFrame(rows([(k, " ".join(t)) for k, t in texts.items()]), SCHEMA)
+    for part in (64, 512):
+        got = {r["doc_id"]: r["class_id"] for r in near_copies.near_copy_classes(docs, rarity=0.0, part=part).collect()}
+        assert got == {k: k - 100 if 200 <= k < 220 else k for k in texts}
+
+
 def test_mixture_meets_budgets(spark):
     docs = spark.createDataFrame([(k, "w " * (1 + k % 7), "en", "big" if k % 10 else "small", None, "", "", 0) for k in range(2000)]
                                  + [(None, None, None, None, None, None, None, None)], SCHEMA)

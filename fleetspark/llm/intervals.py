@@ -8,6 +8,11 @@ documents contributes those as a shard.  The transforms of all shards merge
 by refining their interleaving a few characters at a time, and once that has
 covered the length of a string, starts that still share a block have the whole
 string in common.  Suffixes are sorted within their shard only.
+
+A passage shared by many documents gives an anchor about one segment for each
+of them, as the bytes around it differ.  The segments of such a *crowded* anchor
+are not gathered: each group hashes their strings one by one, and those are
+counted wherever their own hash puts them.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetspark.llm.storage import stored
 from fleetspark.llm.words import _BYTE_CODES, mix, powers, slices, text_bytes
 from fleetspark.sources.tables import read_table
 
@@ -40,6 +46,7 @@ class Segments:
         valid = np.cumsum(valid[:-1]) > 0
         self.first = self.last = np.zeros(0, np.int64)
         self.anchors = self.hashes = np.zeros(0, np.uint64)
+        self.length, self.sums, self.down = length, sums, down
         if not valid.any():
             return
         hashes = mix((sums[GRAM:] - sums[:-GRAM]) * down[:len(sums) - GRAM])
@@ -60,6 +67,13 @@ class Segments:
         ends = self.last + length
         self.hashes = mix((sums[ends] - sums[self.first]) * down[self.first] + mix((ends - self.first).astype(np.uint64)))
 
+    def strings(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and hash of every string that has one of these anchors."""
+        some = np.isin(self.anchors, anchors)
+        sizes = (self.last - self.first + 1)[some]
+        starts = np.arange(sizes.sum()) + np.repeat(self.first[some] - (np.cumsum(sizes) - sizes), sizes)
+        return starts, mix((self.sums[starts + self.length] - self.sums[starts]) * self.down[starts])
+
 
 def _segments_of(texts: pa.ChunkedArray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, Segments]]:
     """By slice of texts: first row, bytes, borders and segments."""
@@ -121,8 +135,9 @@ def _table(rows: list[tuple], columns: dict[str, pa.DataType]) -> pa.Table:
     return pa.table({n: pa.array(v, t) for (n, t), v in zip(columns.items(), values, strict=True)})
 
 
-REPLY = {"group": pa.int32(), "hashes": pa.binary(), "starts": pa.binary(), "stops": pa.binary(), "wanted": pa.binary()}
-REPLY_SCHEMA = "group int, hashes binary, starts binary, stops binary, wanted binary"
+REPLY = {"group": pa.int32(), "hashes": pa.binary(), "starts": pa.binary(), "stops": pa.binary(), "wanted": pa.binary(),
+         "strings": pa.binary()}
+REPLY_SCHEMA = "group int, hashes binary, starts binary, stops binary, wanted binary, strings binary"
 WHOLE = 2**62
 
 
@@ -136,7 +151,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, docs_per_group: in
 
     A NULL text is empty.  Rows with equal or NULL ids are separate documents.
     Other columns are ignored.  A task holds one group of ``docs_per_group``
-    documents, or a like share of the segments to compare.
+    documents, or a like share of the segments to compare; an anchor with more
+    segments than that is crowded.
     """
     if length < GRAM:
         raise ValueError(f"strings need at least {GRAM} bytes")
@@ -150,7 +166,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, docs_per_group: in
         return (mix(anchors) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
 
     def count(batch: pa.Table) -> pa.Table:
-        """Each distinct segment of the group, and whether it occurs again here."""
+        """Each distinct segment of the group, and whether it occurs again here; in range -1, anchors with several."""
         found = [(s.anchors, s.hashes) for _, _, _, s in _segments_of(batch.column("text"), length)]
         anchors, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
         hashes, at, n = np.unique(hashes, return_index=True, return_counts=True)
@@ -159,9 +175,28 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, docs_per_group: in
         for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
             rows.append((int(part[own[0]]), batch.column("group")[0].as_py(), anchors[own].tobytes(), hashes[own].tobytes(),
                          (n[own] > 1).tobytes()))
+        kinds, several = np.unique(anchors, return_counts=True)
+        rows.append((-1, batch.column("group")[0].as_py(), kinds[several > 1].tobytes(), several[several > 1].tobytes(), b""))
         return _table(rows, {"range": pa.int32(), "group": pa.int32(), "anchors": pa.binary(), "hashes": pa.binary(),
                              "again": pa.binary()})
 
+    def sizes_of_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for anchors, several in zip(batch.column("anchors"), batch.column("hashes"), strict=True):
+                yield pa.RecordBatch.from_pydict({"anchor": np.frombuffer(anchors.as_py(), np.int64),
+                                                  "n": np.frombuffer(several.as_py(), np.int64)})
+
+    def without_crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for b in batch.to_pylist():
+                anchors = np.frombuffer(b["anchors"], np.uint64)
+                calm = ~np.isin(anchors, crowded)
+                if calm.any():
+                    rows.append((b["range"], b["group"], anchors[calm].tobytes(), np.frombuffer(b["hashes"], np.uint64)[calm].tobytes(),
+                                 np.frombuffer(b["again"], bool)[calm].tobytes()))
+            yield from _table(rows, dict(zip(batch.schema.names, batch.schema.types, strict=True))).to_batches()
+
     def judge(blocks: pa.Table) -> pa.Table:
         """Segments found twice repeat whole; where an anchor has others too, one group sends the text of each."""
         blocks = blocks.sort_by("group").to_pylist()
@@ -180,30 +215,52 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, docs_per_group: in
             k = int(whole.sum())
             if k or wanted.any():
                 rows.append((b["group"], own[whole].tobytes(), np.zeros(k, np.int64).tobytes(),
-                             np.full(k, WHOLE).tobytes(), own[wanted].tobytes()))
+                             np.full(k, WHOLE).tobytes(), own[wanted].tobytes(), b""))
             at += n
         return _table(rows, REPLY)
 
     def send(batch: pa.Table, replies: pa.Table) -> pa.Table:
-        """The wanted segments of the group, once each, by range."""
+        """The wanted segments of the group, once each, by range; without a hash, lists of strings of crowded anchors."""
         columns = {"range": pa.int32(), "group": pa.int32(), "hash": pa.int64(), "whole": pa.bool_(), "bytes": pa.binary()}
         wanted, whole = (np.unique(np.concatenate([np.zeros(0, np.uint64)] + [
             np.frombuffer(x.as_py(), np.uint64) for x in replies.column(c)])) for c in ("wanted", "hashes"))
-        if not len(wanted) or not batch.num_rows:
+        if not len(wanted) and not len(crowded) or not batch.num_rows:
             return _table([], columns)
-        group, rows, sent = batch.column("group")[0].as_py(), [], set()
+        group, rows, sent, strings = batch.column("group")[0].as_py(), [], set(), []
         for _, data, _, s in _segments_of(batch.column("text"), length):
+            strings.append(s.strings(crowded)[1])
             some = np.flatnonzero(np.isin(s.hashes, wanted))
             part, twice = by_range(s.anchors[some]), np.isin(s.hashes[some], whole)
             for k, r, w in zip(some.tolist(), part.tolist(), twice.tolist(), strict=True):
                 if (h := int(s.hashes[k].view(np.int64))) not in sent:
                     sent.add(h)
                     rows.append((r, group, h, w, data[s.first[k]:s.last[k] + length].tobytes()))
+        strings, n = np.unique(np.concatenate(strings), return_counts=True)
+        for again in (False, True):
+            own = strings[(n > 1) == again]
+            part = by_range(own)
+            order = np.argsort(part, kind="stable")
+            for some in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
+                rows.append((int(part[some[0]]), group, None, again, own[some].tobytes()))
         return _table(rows, columns)
 
+    def repeated_strings(listed: pa.Table) -> list[tuple]:
+        """Answers each list of strings with those that occur again, there or in another list."""
+        lists = [np.frombuffer(x.as_py(), np.uint64) for x in listed.column("bytes")]
+        sizes = [len(x) for x in lists]
+        _, same = np.unique(np.concatenate(lists), return_inverse=True)
+        again = listed.column("whole").to_numpy()
+        repeats = np.split((np.bincount(same, np.repeat(1 + again, sizes)) > 1)[same], np.cumsum(sizes)[:-1])
+        return [(g, b"", b"", b"", b"", x[r].tobytes())
+                for g, x, r in zip(listed.column("group").to_pylist(), lists, repeats, strict=True) if r.any()]
+
     def compare(segments: pa.Table) -> pa.Table:
         """Merges the shards of one range; answers for each segment which of its string starts repeat."""
-        segments = segments.sort_by("group")
+        listed = segments.filter(segments.column("hash").is_null())
+        replies = repeated_strings(listed) if listed.num_rows else []
+        segments = segments.filter(segments.column("hash").is_valid()).sort_by("group")
+        if not segments.num_rows:
+            return _table(replies, REPLY)
         group, hashes = (segments.column(c).to_numpy() for c in ("group", "hash"))
         parts = [np.append(np.frombuffer(x.as_buffer(), np.uint8).astype(np.uint16) + 1, np.uint16(0))
                  for x in segments.column("bytes")]
@@ -222,14 +279,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, docs_per_group: in
         for g in np.unique(group[segment]):
             own = group[segment] == g
             rows.append((int(g), hashes[segment[own]].tobytes(), (begin - starts[segment])[own].tobytes(),
-                         (stop - starts[segment])[own].tobytes(), b""))
-        return _table(rows, REPLY)
+                         (stop - starts[segment])[own].tobytes(), b"", b""))
+        return _table(rows + replies, REPLY)
 
     def cut(batch: pa.Table, replies: pa.Table) -> pa.Table:
         spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         none = [np.zeros(0, np.int64)]
         hashes, begin, stop = (np.concatenate(none + [np.frombuffer(x.as_py(), np.int64) for x in replies.column(c)])
                                for c in ("hashes", "starts", "stops"))
+        strings = np.concatenate([np.zeros(0, np.uint64)] + [np.frombuffer(x.as_py(), np.uint64) for x in replies.column("strings")])
         order = np.argsort(hashes.view(np.uint64), kind="stable")
         hashes, begin, stop = hashes.view(np.uint64)[order], begin[order], stop[order]
         sizes, removed, kept = [], [], []
@@ -240,6 +298,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, docs_per_group: in
             change = np.zeros(len(data) + 1, np.int64)
             np.add.at(change, s.first[segment] + begin[reply], 1)
             np.add.at(change, np.minimum(s.first[segment] + stop[reply], s.last[segment] + 1) + length - 1, -1)
+            begins, own = s.strings(crowded)
+            begins = begins[np.isin(own, strings)]
+            change[begins] += 1
+            change[begins + length] -= 1
             out = np.cumsum(change[:-1]) > 0
             for a, b in zip(borders[:-1], borders[1:], strict=True):
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], out[a:b], [False]]).astype(np.int8))).tolist()
@@ -251,7 +313,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, docs_per_group: in
                          "kept": pa.array(kept, pa.binary())})
 
     by_group = dealt.groupBy("group")
-    judged = (by_group.applyInArrow(count, "range int, group int, anchors binary, hashes binary, again binary")
+    counted_schema = "range int, group int, anchors binary, hashes binary, again binary"
+    counted = stored(by_group.applyInArrow(count, counted_schema), "segments")
+    crowded = np.array([r["anchor"] for r in counted.filter("range < 0").mapInArrow(sizes_of_anchors, "anchor long, n long")
+                        .groupBy("anchor").agg(F.sum("n").alias("n")).filter(F.col("n") > docs_per_group).collect()],
+                       np.int64).view(np.uint64)
+    judged = (counted.filter("range >= 0").mapInArrow(without_crowded, counted_schema)
               .groupBy("range").applyInArrow(judge, REPLY_SCHEMA))
     compared = (by_group.cogroup(judged.groupBy("group"))
                 .applyInArrow(send, "range int, group int, hash long, whole boolean, bytes binary")

@@ -86,6 +86,27 @@ def test_repeated_bytes_match_brute_force(spark, texts, per_group):
     assert sorted(expected) == sorted((-1 if r["doc_id"] is None else r["doc_id"], r["n_bytes"], len(r["removed"]), bytes(r["kept"])) for r in got)
 
 
+def test_repeated_bytes_of_a_passage_in_every_document(spark, monkeypatch):
+    """No task gathers the surroundings of a passage from all documents."""
+    rng = random.Random(8)
+    noise = lambda n: "".join(rng.choice("abcdefghijklmnop") for _ in range(n))
+    passage, merge = noise(400), intervals.merge_transforms
+    texts = {k: f"{noise(300)}{k % 10}{passage}{k // 10 % 10}{noise(300)}" for k in range(300)}
+
+    def merge_few(shards, length):
+        assert sum(map(len, shards)) < 30_000
+        return merge(shards, length)
+
+    monkeypatch.setattr(intervals, "merge_transforms", merge_few)
+    got = intervals.remove_repeated_bytes(spark.createDataFrame(rows(texts.items()), SCHEMA), docs_per_group=40).collect()
+    times = Counter(t[k:k + 200] for t in texts.values() for k in range(len(t) - 199))
+    for r in got:
+        t = texts[r["doc_id"]]
+        out = {j for k in range(len(t) - 199) if times[t[k:k + 200]] > 1 for j in range(k, k + 200)}
+        assert bytes(r["kept"]).decode() == "".join(c for j, c in enumerate(t) if j not in out)
+    assert len(got) == len(texts)
+
+
 def test_near_copies(spark, texts):
     changed = texts[2][1].split() if len(texts[2][1].split()) > 300 else max((t for _, t in texts[:40]), key=len).split()
     original = " ".join(changed)

@@ -3,6 +3,7 @@
 import re
 import unicodedata
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,18 @@ def test_cross_knn_finds_targets(spark):
     assert got == {("q1", "t10"), ("q1", "t11"), ("q2", "t40"), ("q2", "t39")}
 
 
+def test_approximate_neighbours_once_the_index_has_two_levels(spark):
+    rng = np.random.default_rng(4)
+    v = rng.normal(size=(2100, 16)) * np.linspace(0.45, 0.15, 16) + 0.1
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    points = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "id long, v array<double>")
+    got = {(r["q_id"], r["n_id"]) for r in knn.approx_knn(points, "id", "v", 3, metric="cosine").collect()}
+    near = v @ v.T
+    np.fill_diagonal(near, -1)
+    want = {(i, int(j)) for i, row in enumerate(np.argsort(-near, axis=1)[:, :3]) for j in row}
+    assert len(got & want) >= 0.9 * len(want)
+
+
 def test_offline_generator_answers_from_context():
     prompt = [{"role": "system", "content": "Context:\nPassage: first\nPassage: second\n"},
               {"role": "user", "content": "why?"}]

@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -33,12 +34,18 @@ class ByteBpe:
         ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items()
                  if token not in self.special}
         self.size = max([*ranks.values(), *self.special.values()]) + 1
+        self._content = content
         self._encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
 
     def encode(self, text: str, special: bool = False) -> np.ndarray:
         """Ids of a text; its special strings become special ids only if asked for."""
         allowed = {s for s in self.special if s in text} if special else set()
-        return self._encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
+        try:
+            return self._encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
+        except ValueError:  # a run of some 300,000 blanks is too long for its pattern matcher
+            slow = Tokenizer.from_str(self._content)
+            slow.encode_special_tokens = not special
+            return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def decode(self, ids) -> str:
         return self._encoding.decode(list(ids))

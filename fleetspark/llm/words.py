@@ -70,7 +70,7 @@ class Words:
         before, after = np.ones(len(data) + 1, bool), np.ones(len(data) + 1, bool)
         before[1:-1], after[:-2] = blank[:-1], blank[1:]
         before[borders[:-1]] = True
-        after[np.maximum(borders[1:] - 1, 0)] = True
+        after[borders[1:][np.diff(borders) > 0] - 1] = True  # an empty text has no last byte
         self.starts = np.flatnonzero(~blank & before[:-1])
         self.ends = np.flatnonzero(~blank & after[:-1]) + 1
         self.borders = np.searchsorted(self.starts, borders)

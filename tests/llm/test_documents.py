@@ -177,3 +177,13 @@ def test_empty_table(spark):
     assert near_copies.near_copy_classes(docs).count() == 0
     assert sharding.assign_shards(docs, 10).count() == 0
     assert mixing.mix_sources(docs, {"source": docs["source"]}, {}).count() == 0
+
+
+@pytest.mark.parametrize("first", [None, "", " \n"])
+def test_batches_that_start_with_no_words(spark, first):
+    shared = " ".join(f"w{k}" for k in range(60))
+    docs = spark.createDataFrame(rows([(0, first), (1, "one"), (2, shared), (3, None), (4, shared + " end"), (5, "")]), SCHEMA).coalesce(1)
+    got = {r["doc_id"]: (r["n_words"], r["text"]) for r in passages.remove_repeated_passages(docs).collect()}
+    assert got == {0: (0, ""), 1: (1, "one"), 2: (60, shared), 3: (0, ""), 4: (61, "end"), 5: (0, "")}
+    kept = {r["doc_id"] for r in near_copies.keep_one_of_each(docs).collect()}
+    assert {1, 2} <= kept and 4 not in kept

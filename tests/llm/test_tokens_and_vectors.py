@@ -32,6 +32,15 @@ def test_packing(spark):
     assert len(sequences) <= -(-sum(sequences.values()) // 1024) + 1
 
 
+def test_very_long_runs_of_blanks():
+    with open(FILE, encoding="utf-8") as f:
+        encoder = from_content(f.read())
+    text = " " * 400_000 + "end <|endoftext|>"
+    tokenizer = Tokenizer.from_file(FILE)
+    assert encoder.encode(text, special=True).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.decode(encoder.encode(text)) == text and not set(encoder.encode(text)) & set(encoder.special.values())
+
+
 def test_fullest_combination_is_best():
     counts = np.zeros(101, np.int64)
     counts[[61, 27, 13, 11, 5]] = [1, 3, 1, 2, 1]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetspark.operators import medallion
+from fleetspark.operators.anomalies import lenient_rule
 from fleetspark.sources import catalog, landing
 from fleetspark.sources.store import Store
 from fleetspark.streaming import anomalies, ingest, refresh
@@ -130,7 +131,7 @@ def _fixture_inspections(spark):
 
 def test_golden_fixture_profiles(spark):
     r, i = _fixture_readings(spark), _fixture_inspections(spark)
-    assert sorted(x[0] for x in r.where(anomalies.lenient_rule()).select("reading_id").collect()) == [1, 2, 5, 6]
+    assert sorted(x[0] for x in r.where(lenient_rule()).select("reading_id").collect()) == [1, 2, 5, 6]
     assert medallion.silver_hourly(r, i, "lenient").count() == 5
     assert medallion.silver_hourly(r, i, "strict").count() == 3
     gold = medallion.gold_device_metrics(medallion.silver_hourly(r, i, "lenient"))

@@ -28,8 +28,8 @@ from fleetspark.llm.words import mix, slices
 from fleetspark.sources.tables import read_table
 
 PIECE_END = r"[.,;:!?\n\x0B\f\r]+"  # no phrase goes beyond these characters
-SLICE = 8_000_000  # bytes of text counted at once
-GROUP = 32_000_000  # bytes of text whose windows are added up in one task
+SLICE = 4_000_000  # bytes of text counted at once
+GROUP = 16_000_000  # bytes of text whose windows are added up in one task
 
 
 def _windows(texts: pa.Array, size: int) -> tuple[pa.Array, list[np.ndarray]]:
@@ -59,14 +59,16 @@ def _added_up(columns: list[np.ndarray], times: np.ndarray) -> tuple[list[np.nda
     return [c[order][first] for c in columns], np.add.reduceat(times[order], first) if len(first) else times
 
 
-def _block(words: pa.Array, columns: list[np.ndarray], times: np.ndarray) -> dict:
-    """Windows with only the words that occur in them."""
+def _packed(words: pa.Array, columns: list[np.ndarray], times: np.ndarray) -> tuple[str, bytes, list[int]]:
+    """Windows, word by word in the smallest integers, with only the words that occur in them."""
     used = np.zeros(len(words) + 1, bool)
     for c in columns:
         used[c] = True
     used[0] = False
-    return {"words": words.take(pa.array(np.flatnonzero(used) - 1)).to_pylist(), "times": times,
-            "windows": np.stack([np.where(c > 0, np.cumsum(used)[c], 0) for c in columns], 1).ravel().astype(np.int32)}
+    place = np.cumsum(used)
+    place[0] = 0
+    known = words.take(pa.array(np.flatnonzero(used) - 1)).to_pylist()
+    return " ".join(known), np.stack([place[c] for c in columns]).astype(np.min_scalar_type(len(known))).tobytes(), times
 
 
 def count_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10) -> DataFrame:
@@ -90,35 +92,34 @@ def count_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10) -> Dat
                     columns, times = _added_up(columns, np.ones(len(columns[0]), np.int64))
                     codes = np.concatenate([np.zeros(1, np.uint64), pd.util.hash_array(np.array(words.to_pylist(), object), categorize=False)])
                     dealt = mix(codes[columns[0]] * np.uint64(31) + codes[columns[min(1, longest - 1)]]) % np.uint64(groups)
-                    blocks = []
                     for part in np.unique(dealt):
                         mine = dealt == part
-                        blocks.append({"lang": lang.as_py(), "part": int(part)} | _block(words, [c[mine] for c in columns], times[mine]))
-                    if blocks:
-                        yield pa.RecordBatch.from_pylist(blocks, pa.schema([
-                            ("lang", pa.string()), ("part", pa.int32()), ("words", pa.list_(pa.string())),
-                            ("times", pa.list_(pa.int64())), ("windows", pa.list_(pa.int32()))]))
+                        packed = _packed(words, [c[mine] for c in columns], times[mine])
+                        yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip((lang.as_py(), part, *packed), (
+                            pa.string(), pa.int32(), pa.string(), pa.binary(), pa.list_(pa.int64())), strict=True)],
+                            ["lang", "part", "words", "windows", "times"])
 
     def add(blocks: pa.Table) -> pa.Table:
         """Adds up equal windows; words that only continue rare phrases become empty."""
-        words = pa.concat_arrays([pa.array([""])] + [x.values for x in blocks.column("words")]).dictionary_encode()
-        codes, start, windows = words.indices.to_numpy(), 1, []
-        for known, block in zip(blocks.column("words"), blocks.column("windows"), strict=True):
-            numbers = block.values.to_numpy()
-            windows.append(codes[np.where(numbers > 0, numbers + start - 1, 0)].reshape(-1, longest))
-            start += len(known)
-        columns = [c.astype(np.int64) for c in np.concatenate(windows).T]
-        columns, times = _added_up(columns, np.concatenate([x.values.to_numpy() for x in blocks.column("times")]))
+        known = pc.split_pattern(blocks.column("words").combine_chunks().cast(pa.large_string()), " ")
+        words = pa.concat_arrays([pa.array([""], pa.large_string()), known.flatten()]).dictionary_encode()
+        codes, start, windows = words.indices.to_numpy(), 0, []
+        times = [x.values.to_numpy() for x in blocks.column("times")]
+        for n, block, t in zip(pc.list_value_length(known).to_pylist(), blocks.column("windows"), times, strict=True):
+            numbers = np.frombuffer(block.as_py(), np.min_scalar_type(n)).reshape(longest, len(t)).astype(np.int64)
+            windows.append(codes[np.where(numbers > 0, numbers + start, 0)])
+            start += n
+        columns, times = _added_up([c.astype(np.int64) for c in np.concatenate(windows, axis=1)], np.concatenate(times))
         for k in range(longest, 1, -1):
             new = np.any([np.diff(c, prepend=-1) != 0 for c in columns[:k]], axis=0)
             sums = np.add.reduceat(times, np.flatnonzero(new))
             columns[k - 1] = np.where(sums[np.cumsum(new) - 1] < min_count, 0, columns[k - 1])
         columns, times = _added_up(columns, times)
         return pa.table({"lang": pa.array([blocks.column("lang")[0].as_py()] * len(times), pa.string())} | {
-            n: words.dictionary.take(pa.array(c)) for n, c in zip(names, columns, strict=True)} | {"times": times})
+            n: words.dictionary.take(pa.array(c)).cast(pa.string()) for n, c in zip(names, columns, strict=True)} | {"times": times})
 
     windows = (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-               .mapInArrow(count, "lang string, part int, words array<string>, times array<long>, windows array<int>")
+               .mapInArrow(count, "lang string, part int, words string, windows binary, times array<long>")
                .groupBy("lang", "part").applyInArrow(add, "lang string, " + "".join(f"{n} string, " for n in names) + "times long"))
     sums = (windows.rollup("lang", *names).agg(F.sum("times").alias("times"), F.grouping_id().alias("level"))
             .filter(F.col("lang").isNotNull()))

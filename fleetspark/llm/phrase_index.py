@@ -67,7 +67,7 @@ def find_passages(index: DataFrame, passages: DataFrame, slack: int = 2) -> Data
     from where it belongs, counted from the passage's rarest word.  Passages have at most 63 words.
     """
     places = passages.select("passage", "n", F.posexplode("words").alias("offset", "word"))
-    times = index.join(places.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("times"))
+    times = index.groupBy("word").agg(F.count("*").alias("times"))
     rarest = Window.partitionBy("passage").orderBy("times", "offset")
     places = stored(places.join(times, "word", "left").fillna(0, "times")
                     .withColumn("rank", F.row_number().over(rarest)), "places")

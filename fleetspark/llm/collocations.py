@@ -29,7 +29,7 @@ from fleetspark.sources.tables import read_table
 
 PIECE_END = r"[.,;:!?\n\x0B\f\r]+"  # no phrase goes beyond these characters
 SLICE = 4_000_000  # bytes of text counted at once
-GROUP = 16_000_000  # bytes of text whose windows are added up in one task
+GROUP = 8_000_000  # bytes of text whose windows are added up in one task
 
 
 def _windows(texts: pa.Array, size: int) -> tuple[pa.Array, list[np.ndarray]]:

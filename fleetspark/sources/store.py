@@ -72,10 +72,14 @@ class Store:
         return self.table(name)
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> DataFrame:
-        """Replaces only the partitions present in ``df`` (dynamic overwrite)."""
+        """Replaces only the partitions present in ``df`` and returns the table."""
+        self.write_partitions(name, df, partition_by)
+        return self.table(name)
+
+    def write_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Replaces only the partitions present in ``df`` (dynamic overwrite); without rows, no file is written."""
         (df.write.mode("overwrite").format("parquet").partitionBy(*partition_by)
          .option("partitionOverwriteMode", "dynamic").save(self.path(name)))
-        return self.table(name)
 
     def table(self, name: str) -> DataFrame:
         """The table's current files (partition columns included)."""

@@ -50,7 +50,7 @@ def test_parse_binds_by_header_and_rescues_bad_values(spark, zone):
         "density,model_id,device_id,firmware,timestamp",
         "0.5, Vireo1 ,9,v2,2023-02-01T00:00:00.5",
     ])
-    lines = landing.split_lines(landing.read_files(spark, zone + "/landing/raw/sensor"), zone)
+    lines = landing.number_lines(landing.read_lines(spark, zone + "/landing/raw/sensor"), zone)
     rows = {(r["source_file"], r["line_no"]): r for r in
             landing.parse_lines(lines, landing.SENSOR_HINTS).collect()}
     a = "landing/raw/sensor/a.csv"
@@ -95,7 +95,7 @@ def test_inspection_drop_rules_and_reconcile(spark, zone):
     metrics = job.run_once()
     assert job.bronze().count() == 1
     assert metrics["failed_valid_timestamp"] == 2 and metrics["failed_valid_device_id"] == 2
-    lines = landing.split_lines(landing.read_files(spark, zone + "/landing/raw/inspection"), zone)
+    lines = landing.number_lines(landing.read_lines(spark, zone + "/landing/raw/inspection"), zone)
     rec = ingest.count_reconcile(lines, job.bronze(), job.rejects()).collect()[0]
     assert (rec["landed_lines"], rec["bronze_rows"], rec["dropped"], rec["quarantined"]) == (6, 1, 4, 1)
     assert rec["balanced"]

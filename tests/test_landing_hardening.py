@@ -25,10 +25,11 @@ def test_repeated_header_names_and_header_only_files(spark, tmp_path):
     (folder / "a.csv").write_text("device_id,extra,extra,air_pressure\n7,one,two,5.0\n")
     (folder / "b.csv").write_text("device_id,air_pressure\n")
     job = LandingIngest(spark, str(folder), Store.fresh(spark, "hard"), "sensor", str(tmp_path))
-    assert job.run_once()["rows"] == 1 and job.run_once()["rows"] == 0 and job.metrics["rows"] == 1
+    assert job.run_once()["rows"] == 1 and job.run_once()["rows"] == 0
+    assert {r["source_file"][-5:]: r["loaded"] for r in job.log().collect()} == {"a.csv": 1, "b.csv": 0}
     row = job.bronze().first()
     assert row["device_id"] == "7" and row["_rescued_data"] == '{"extra":"one","extra_2":"two"}'
-    lines = landing.split_lines(landing.read_files(spark, str(folder)), str(tmp_path))
+    lines = landing.number_lines(landing.read_lines(spark, str(folder)), str(tmp_path))
     counts = {r["source_file"]: (r["landed_lines"], r["balanced"]) for r in count_reconcile(lines, job.bronze(), job.rejects()).collect()}
     assert counts == {"landing/raw/sensor/a.csv": (1, True), "landing/raw/sensor/b.csv": (0, True)}
 
@@ -47,3 +48,41 @@ def test_unreadable_table_is_an_error(spark, tmp_path):
     (tmp_path / "broken" / "part-0.parquet").write_bytes(b"not a parquet file, on purpose")
     with pytest.raises(Exception, match="(?i)parquet|footer"):
         store.exists("broken")
+
+
+def test_a_file_of_many_splits_keeps_its_line_numbers(spark, tmp_path):
+    lines = ["device_id,air_pressure"] + [f'"{k}, x",{k}.5' if k % 3 else "" for k in range(2000)]
+    (tmp_path / "long.csv").write_text("\r\n".join(lines) + "\r\n")
+    (tmp_path / "short.csv").write_text("air_pressure,device_id\n1,2")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        read = landing.read_lines(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 5
+        got = {(r["source_file"], r["line_no"]): (r["line"], r["header"]) for r in landing.number_lines(read, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    expected = {("long.csv", k + 1): (line, ["device_id", "air_pressure"]) for k, line in enumerate(lines)}
+    assert got == expected | {("short.csv", k + 1): (line, ["air_pressure", "device_id"]) for k, line in enumerate(["air_pressure,device_id", "1,2"])}
+
+
+def test_a_batch_that_failed_halfway_is_not_doubled(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.csv").write_text("device_id,timestamp,defect\n7,2023-01-01 00:00:00,1\n,2023-01-01 00:00:00,1\n7\n")
+    job = LandingIngest(spark, str(folder), Store.fresh(spark, "halfway"), "inspection", str(tmp_path))
+    write = job.store.write_partitions
+
+    def fail(name, *args):
+        if name == job.log_name:
+            raise OSError("made-up failure")
+        write(name, *args)
+
+    monkeypatch.setattr(job.store, "write_partitions", fail)
+    with pytest.raises(Exception, match="made-up failure"):
+        job.run_once()
+    monkeypatch.undo()
+    assert job.run_once() == {"rows": 1, "quarantined": 1, "failed_valid_timestamp": 0, "failed_valid_device_id": 1}
+    assert job.bronze().count() == 1 and job.rejects().count() == 2
+    log = job.log().drop("batch").collect()
+    assert job.run_once()["rows"] == 0 and job.log().drop("batch").collect() == log

@@ -85,11 +85,17 @@ def mask_readings(readings: DataFrame, temperature_rate: float = 0.10,
 
 
 def mask_inspection_times(inspections: DataFrame, rate: float = 0.05, seed: int = 7) -> DataFrame:
-    """Blanks a share of inspection times, keyed by the inspection's own values."""
-    key = F.xxhash64(*[F.col(c) for c in inspections.columns])
-    return inspections.withColumn(
+    """Blanks a share of inspection times, drawn for each row by itself.
+
+    The draw is keyed by the inspection's values and, as rows can repeat
+    exactly, by the number of the repeat.
+    """
+    numbered = inspections.groupBy(*inspections.columns).agg(F.count("*").alias("_rows")).withColumn(
+        "_repeat", F.explode(F.expr("sequence(1L, _rows)")))
+    key = F.xxhash64(*[F.col(c) for c in inspections.columns], F.col("_repeat"))
+    return numbered.withColumn(
         "timestamp", F.when(keyed_uniform(seed, F.lit("timestamp"), key) < rate,
-                            F.lit(None).cast("timestamp")).otherwise(F.col("timestamp")))
+                            F.lit(None).cast("timestamp")).otherwise(F.col("timestamp"))).select(*inspections.columns)
 
 
 def derived_measures(df: DataFrame, base: float = 1013.0, lapse: float = 2.2,

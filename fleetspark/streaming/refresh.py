@@ -2,9 +2,9 @@
 
 A full refresh replaces silver, then gold.  Both tables are partitioned by a
 hash bucket of the device id.  When readings or inspections arrive, only the
-buckets of devices that received rows are recomputed from the complete
-tables and overwritten partition by partition; other devices keep their
-stored rows.  Recomputing a whole device (not adding partial sums) keeps a
+devices that received rows are recomputed from the complete tables.  Their
+buckets are written anew, in which other devices keep their stored rows as
+they are.  Recomputing a whole device (not adding partial sums) keeps a
 late inspection that relabels an earlier reading correct, and makes
 replaying an increment harmless.
 """
@@ -44,27 +44,27 @@ def refresh_views(store: Store, readings: DataFrame, inspections: DataFrame,
 def refresh_changed_devices(store: Store, readings: DataFrame, inspections: DataFrame,
                             new_readings: DataFrame, new_inspections: DataFrame,
                             profile: str = "lenient", buckets: int = 64) -> DataFrame:
-    """Recomputes silver and gold only for device buckets touched by new rows.
+    """Recomputes silver and gold only for devices with new rows.
 
     ``readings`` and ``inspections`` are the complete tables (new rows
     included); ``new_*`` are the rows that arrived.  Returns gold.
     """
-    touched = (new_readings.select("device_id").unionByName(new_inspections.select("device_id"))
-               .select(device_bucket(buckets).alias("_bucket")).distinct())
+    devices = (new_readings.select("device_id").unionByName(new_inspections.select("device_id")).distinct()
+               .select(F.col("device_id").alias("_device"), device_bucket(buckets).alias("_in")).checkpoint(eager=True))
     # At most `buckets` rows: a proven bound for broadcasting.
-    touched = F.broadcast(touched)
+    touched = F.broadcast(devices.select(F.col("_in").alias("_bucket")).distinct())
+    is_new = F.col("device_id").eqNullSafe(F.col("_device")) & (F.col("_bucket") == F.col("_in"))
 
     def in_scope(df: DataFrame) -> DataFrame:
         # Tables stored partitioned by the device bucket are pruned to the
         # touched partitions; others are filtered by the computed bucket.
         keyed = df if "_bucket" in df.columns else df.withColumn("_bucket", device_bucket(buckets))
-        return keyed.join(touched, "_bucket", "left_semi").drop("_bucket")
+        return keyed.join(touched, "_bucket", "left_semi").join(devices, is_new, "left_semi").drop("_bucket")
 
-    silver = medallion.silver_hourly(in_scope(readings), in_scope(inspections), profile).withColumn(
-        "_bucket", device_bucket(buckets))
-    store.overwrite_partitions(SILVER, silver, ["_bucket"])
-    # Gold of the touched buckets from the stored silver (partition-pruned).
-    stored = store.table(SILVER).join(touched, "_bucket", "left_semi").drop("_bucket")
-    gold = medallion.gold_device_metrics(stored).withColumn("_bucket", device_bucket(buckets))
-    store.overwrite_partitions(GOLD, gold, ["_bucket"])
+    def replace(name: str, fresh: DataFrame) -> None:
+        kept = store.table(name).join(touched, "_bucket", "left_semi").join(devices, is_new, "left_anti")
+        store.overwrite_partitions(name, kept.unionByName(fresh.withColumn("_bucket", device_bucket(buckets))), ["_bucket"])
+
+    replace(SILVER, medallion.silver_hourly(in_scope(readings), in_scope(inspections), profile))
+    replace(GOLD, medallion.gold_device_metrics(in_scope(store.table(SILVER))))
     return store.table(GOLD).drop("_bucket")

@@ -55,6 +55,16 @@ def test_hash_assign_is_stable_and_weighted(spark):
     assert set(r[0] for r in a.select("p").distinct().collect()) == set(scalars.PLANTS)
 
 
+def test_repeated_inspections_are_masked_one_by_one(spark):
+    df = spark.createDataFrame([("7", None), ("8", 1.0)], "device_id string, defect double").withColumn(
+        "timestamp", F.timestamp_seconds(F.lit(0))).join(spark.range(4000)).drop("id")
+    out = scalars.mask_inspection_times(df, 0.05, seed=3)
+    assert out.columns == df.columns
+    counts = {r["device_id"]: (r["n"], r["blank"]) for r in out.groupBy("device_id").agg(
+        F.count("*").alias("n"), F.count_if(F.col("timestamp").isNull()).alias("blank")).collect()}
+    assert all(n == 4000 and 140 < blank < 260 for n, blank in counts.values())
+
+
 def test_mask_rates_and_determinism(spark):
     df = spark.range(0, 20000).select(F.col("id").alias("reading_id"),
                                       F.lit(50.0).alias("temperature"), F.lit(900.0).alias("air_pressure"))

@@ -158,6 +158,20 @@ def test_refresh_changed_devices_equals_full_refresh(spark):
     assert full.exceptAll(inc.select(*full.columns)).count() == 0
 
 
+def test_refresh_leaves_other_devices_alone(spark):
+    r, i = _fixture_readings(spark), _fixture_inspections(spark)
+    store = _store(spark)
+    refresh.refresh_views(store, r, i, buckets=1)
+    # A made-up value in the stored rows of a device without new rows shows whether they are computed again.
+    for name, column in ((refresh.SILVER, "density"), (refresh.GOLD, "average_density")):
+        rows = store.table(name).withColumn(column, F.when(F.col("device_id") == "2", -5.0).otherwise(F.col(column)))
+        store.overwrite_partitions(name, rows.checkpoint(eager=True), ["_bucket"])
+    gold = refresh.refresh_changed_devices(store, r, i, r.where("device_id = '1'"), i.limit(0), buckets=1)
+    assert {x["average_density"] == -5.0 for x in gold.where("device_id = '2'").collect()} == {True}
+    assert gold.where("device_id <> '2' AND average_density = -5").isEmpty()
+    assert gold.count() == medallion.gold_device_metrics(medallion.silver_hourly(r, i)).count()
+
+
 def test_anomaly_stream_equals_batch(spark, tmp_path):
     r = _fixture_readings(spark)
     store = _store(spark)

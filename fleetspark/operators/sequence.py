@@ -10,6 +10,9 @@ per-chunk summaries are combined across chunks:
   partition, from per-chunk counts and a running sum over the chunks;
 * ``lag_by_position``: the value k rows earlier, by an equi-join on position;
 * ``fill``: last (or next) non-NULL value, carried across chunk borders;
+* ``next_event``: the first event at or after each row's time;
+* ``values_at_ranks`` and ``running_totals``: order statistics and running sums
+  of values that are counted before they are ordered;
 * ``ewma``: exponentially weighted mean of earlier values, exact to double
   precision, over fixed-size blocks of positions.
 """
@@ -129,6 +132,73 @@ def fill(df: DataFrame, part: Sequence[str], order: Sequence[str], chunk: Column
     return out.drop("_chunk", *[f"_loc_{c}" for c in cols], *[f"_car_{c}" for c in cols])
 
 
+def next_event(df: DataFrame, part: Sequence[str], at: str, events: DataFrame, event_at: str,
+               out_col: str) -> DataFrame:
+    """Adds the time of the partition's first event at or after each row's time ``at`` (NULL if none).
+
+    Rows without a time find no event.  Both sides are merged in time order,
+    so no row is paired with more than one event.
+    """
+    rows = df.withColumns({"_at": F.coalesce(F.col(at), F.timestamp_seconds(F.lit(0))), "_event": F.lit(None).cast("timestamp"),
+                           "_is_event": F.lit(0)})
+    both = rows.unionByName(events.where(F.col(event_at).isNotNull()).select(
+        *part, F.col(event_at).alias("_at"), F.col(event_at).alias("_event"), F.lit(1).alias("_is_event")),
+        allowMissingColumns=True)
+    found = fill(both, part, ["_at", "_is_event"], hour_chunk("_at"), ["_event"], "backward")
+    return found.where("_is_event = 0").withColumn(out_col, F.when(F.col(at).isNotNull(), F.col("_event"))).drop(
+        "_at", "_event", "_is_event")
+
+
+def value_chunk(value: str) -> Column:
+    """Chunk key for orders by a number of any size: steps of a hundredth of a percent."""
+    v = F.col(value)
+    return F.floor(F.signum(v) * F.log1p(F.abs(v)) * 10_000)
+
+
+def values_at_ranks(df: DataFrame, part: Sequence[str], value: str, ranks: dict[str, Column]) -> DataFrame:
+    """One row per partition: ``n`` values and, for each name, the value at a 0-based rank.
+
+    A rank is an expression of ``n``.  Counts per chunk of values tell which
+    chunks hold the ranks, and only their values are ordered, each once with
+    its number of repeats.
+    """
+    part = list(part)
+    vals = df.where(F.col(value).isNotNull()).select(*part, F.col(value).cast("double").alias("_v")).withColumn(
+        "_chunk", value_chunk("_v"))
+    whole = Window.partitionBy(*part)
+    chunks = vals.groupBy(*part, "_chunk").agg(F.count("*").alias("_c")).withColumns({
+        "n": F.sum("_c").over(whole),
+        "_end": F.sum("_c").over(whole.orderBy("_chunk").rowsBetween(UNBOUNDED, 0))})
+    asked = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), rank.cast("long").alias("rank"))
+                                for name, rank in ranks.items()])).alias("t")
+    wanted = chunks.select("*", asked).where("t.rank >= _end - _c AND t.rank < _end").select(
+        *part, "n", "_chunk", "t.name", F.expr("t.rank - (_end - _c)").alias("_rank"))
+    in_chunk = Window.partitionBy(*part, "_chunk").orderBy("_v").rowsBetween(UNBOUNDED, 0)
+    ordered = (vals.join(wanted.select(*part, "_chunk").distinct(), [*part, "_chunk"], "left_semi")
+               .groupBy(*part, "_chunk", "_v").agg(F.count("*").alias("_c"))
+               .withColumn("_end", F.sum("_c").over(in_chunk)))
+    picked = wanted.join(ordered, [*part, "_chunk"]).where("_rank >= _end - _c AND _rank < _end")
+    return picked.groupBy(*part).agg(F.first("n").alias("n"), *[
+        F.max(F.when(F.col("name") == name, F.col("_v"))).alias(name) for name in ranks])
+
+
+def running_totals(df: DataFrame, part: Sequence[str], order: str, chunk: Column, cols: Sequence[str]) -> DataFrame:
+    """Adds for each column its sum up to and including the row (``<col>_upto``) and in all (``<col>_total``)."""
+    part = list(part)
+    d = df.withColumn("_chunk", chunk)
+    whole = Window.partitionBy(*part)
+    before = whole.orderBy("_chunk").rowsBetween(UNBOUNDED, -1)
+    sums = d.groupBy(*part, "_chunk").agg(*[F.sum(c).alias(f"_{c}") for c in cols])
+    offsets = sums.select(*part, "_chunk", *[F.coalesce(F.sum(f"_{c}").over(before), F.lit(0)).alias(f"_{c}_before")
+                                             for c in cols],
+                          *[F.sum(f"_{c}").over(whole).alias(f"{c}_total") for c in cols])
+    in_chunk = Window.partitionBy(*part, "_chunk").orderBy(order).rowsBetween(UNBOUNDED, 0)
+    local = d.withColumns({f"{c}_upto": F.sum(c).over(in_chunk) for c in cols})
+    return local.join(offsets, [*part, "_chunk"]).withColumns(
+        {f"{c}_upto": F.col(f"{c}_upto") + F.col(f"_{c}_before") for c in cols}).drop(
+        "_chunk", *[f"_{c}_before" for c in cols])
+
+
 def ewma(df: DataFrame, part: Sequence[str], value: str, pos_col: str = "_pos",
          com: float = 5.0, block: int = 256, out_col: str = "ewma") -> DataFrame:
     """Exponentially weighted mean of each row's earlier values in its partition.

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetspark.operators import sequence
-from fleetspark.operators.sequence import UNBOUNDED
-from fleetspark.operators.joins import broadcast_if_small
 
 TIME_ORDER = ["timestamp", "reading_id"]
 
@@ -89,44 +87,14 @@ def ewma_residual(readings: DataFrame, col: str = "temperature", com: float = 5.
 
 
 def device_percentiles(readings: DataFrame, col: str = "temperature",
-                       qs: Sequence[float] = (0.89, 0.93), names: Sequence[str] = ("p89", "p93"),
-                       bucket_width: float = 0.01) -> DataFrame:
-    """Exact linearly interpolated percentiles per device, without gathering a device.
-
-    Values are counted per (device, value bucket); running counts over that
-    small histogram locate the buckets holding the ranks floor((n-1)q) and
-    ceil((n-1)q); only rows of those buckets are ordered, to pick the two
-    values around each target and interpolate.
-    """
-    vals = known_devices(readings).where(F.col(col).isNotNull()).select(
-        "device_id", F.col(col).cast("double").alias("_v"), "reading_id")
-    vals = vals.withColumn("_b", F.floor(F.col("_v") / bucket_width))
-    hist = vals.groupBy("device_id", "_b").agg(F.count(F.lit(1)).alias("_cnt"))
-    running = Window.partitionBy("device_id").orderBy("_b").rowsBetween(UNBOUNDED, -1)
-    hist = hist.withColumn("_start", F.coalesce(F.sum("_cnt").over(running), F.lit(0))).withColumn(
-        "_n", F.sum("_cnt").over(Window.partitionBy("device_id")))
-    targets = []
-    for q, name in zip(qs, names):
-        h = (F.col("_n") - 1) * q
-        targets += [F.struct(F.lit(name).alias("q"), F.lit("lo").alias("side"), F.floor(h).alias("rank"),
-                             (h - F.floor(h)).alias("frac")),
-                    F.struct(F.lit(name).alias("q"), F.lit("hi").alias("side"), F.ceil(h).alias("rank"),
-                             (h - F.floor(h)).alias("frac"))]
-    wanted = hist.select("device_id", "_b", "_start", "_cnt", F.explode(F.array(*targets)).alias("t")).where(
-        (F.col("t.rank") >= F.col("_start")) & (F.col("t.rank") < F.col("_start") + F.col("_cnt"))).select(
-        "device_id", "_b", "_start", "t.*")
-    buckets = wanted.select("device_id", "_b").distinct()
-    in_bucket = vals.join(buckets, ["device_id", "_b"], "left_semi")
-    ranked = in_bucket.withColumn("_r", F.row_number().over(
-        Window.partitionBy("device_id", "_b").orderBy("_v", "reading_id")) - 1)
-    picked = wanted.join(ranked, ["device_id", "_b"]).where(F.col("_r") == F.col("rank") - F.col("_start"))
-    per_q = picked.groupBy("device_id", "q").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("lo_v"),
-        F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("hi_v"),
-        F.first("frac").alias("frac"))
-    per_q = per_q.withColumn("value", F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * F.col("frac"))
-    return per_q.groupBy("device_id").agg(
-        *[F.max(F.when(F.col("q") == name, F.col("value"))).alias(name) for name in names])
+                       qs: Sequence[float] = (0.89, 0.93), names: Sequence[str] = ("p89", "p93")) -> DataFrame:
+    """Exact linearly interpolated percentiles per device, without gathering a device."""
+    at = {name: (F.col("n") - 1) * q for name, q in zip(names, qs)}
+    ranks = {f"{name}_{side}": pick(h) for name, h in at.items() for side, pick in (("lo", F.floor), ("hi", F.ceil))}
+    found = sequence.values_at_ranks(known_devices(readings), ["device_id"], col, ranks)
+    return found.select("device_id", *[
+        (F.col(f"{name}_lo") + (F.col(f"{name}_hi") - F.col(f"{name}_lo")) * (h - F.floor(h))).alias(name)
+        for name, h in at.items()])
 
 
 def approx_device_percentiles(readings: DataFrame, col: str = "temperature",
@@ -190,12 +158,6 @@ def delayed_labels(labelled: DataFrame, n: int = 20) -> DataFrame:
     return lagged.withColumn("delayed_label", F.coalesce(F.col("_lag_label"), F.lit(0)).cast("int"))
 
 
-def daily_baseline(readings: DataFrame, weather: DataFrame) -> DataFrame:
-    """Ambient starting temperature of each reading's UTC date (NULL if unknown)."""
-    dated = readings.withColumn("date", F.to_date("timestamp"))
-    return dated.join(broadcast_if_small(weather.select("date", "starting_temp")), "date", "left")
-
-
 def sliding_window_stats(readings: DataFrame, size: str = "150 seconds", slide: str = "30 seconds",
                          offset: str = "15 seconds", col: str = "temperature") -> DataFrame:
     """Count, min and max per device over sliding windows [start, start + size).

@@ -3,10 +3,14 @@
 Vectors of unit length are projected on random directions, and the quantised
 projections of several directions make a bucket, in several tables at once.
 Vectors that meet in a bucket are compared exactly, block against block.
+
+Equal vectors are compared once and counted by their number.  Ids and keys
+are grouped first; a vector itself travels only to buckets where it has company.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -45,7 +49,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, width: float = 1.5
 
     Vectors that are NULL or all zeros, hold NULL or non-finite numbers, or
     have no label link with nothing; nor do vectors of different lengths.  Rows
-    with equal ids count as one vector.  Buckets of more than ``block`` vectors
+    with equal ids belong to one component, and exact repeats of a row count once.  Buckets of more than ``block`` vectors
     are split, and their parts compared pair by pair in separate tasks.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label")
@@ -74,48 +78,76 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, width: float = 1.5
                 keys = mix(keys + np.arange(tables, dtype=np.uint64))
                 for k in range(projections):
                     keys = mix(keys + cells[:, k::projections].view(np.uint64))
+                kinds = batch.column("kind").to_numpy()[rows]
                 yield pa.RecordBatch.from_pydict({
                     "vec_id": batch.column("vec_id").take(pa.array(rows)),
+                    "copy": pa.array([hashlib.blake2b(x.tobytes(), digest_size=16, salt=k.tobytes()).digest()
+                                      for x, k in zip(v, kinds, strict=True)], pa.binary()),
                     "vector": pa.array([x.tobytes() for x in v], pa.binary()),
                     "keys": pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), tables).cast(pa.list_(pa.int64()))})
 
-    hashed = stored(usable.mapInArrow(buckets, "vec_id long, vector binary, keys array<long>"), "buckets")
-    members = hashed.select("vec_id", F.posexplode("keys").alias("table", "key"))
-    parts = (members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-             .select("key", F.ceil(F.col("n") / block).cast("int").alias("parts")))
+    hashed = stored(usable.mapInArrow(buckets, "vec_id long, copy binary, vector binary, keys array<long>"), "buckets")
+    members = hashed.select("copy", "vec_id").distinct()
+    copies = stored(members.groupBy("copy").agg(F.min("vec_id").alias("leader"), F.count("*").alias("n")), "copies")
+    leaders = copies.select("copy", F.col("leader").alias("vec_id"), "n")
+    at = ["vec_id", "copy"]
+    keys = stored(hashed.select(*at, "keys").join(leaders, at).dropDuplicates(at)
+                  .select(*at, "n", F.posexplode("keys").alias("table", "key")), "keys")
+    parts = (keys.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
+             .select("key", F.ceil(F.col("size") / block).cast("int").alias("parts")))
+    shared = keys.join(parts, "key").groupBy(*at, "n").agg(F.collect_list(F.struct("table", "key", "parts")).alias("shared"))
     # Each part of a bucket meets itself and every other part once.
     own = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
-    dealt = (hashed.select("vec_id", "vector", "keys", F.posexplode("keys").alias("table", "key")).join(parts, "key")
+    earlier = F.filter("shared", lambda x: x["table"] < F.col("table"))
+    dealt = (shared.join(hashed.select(*at, "vector"), at).dropDuplicates(at)
+             .select("*", F.inline("shared")).withColumn("earlier", earlier)
              .withColumn("part", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("key", "table", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                     "part", "vec_id", "vector", "keys"))
+                     "part", *at, "n", "vector", F.col("earlier.table").alias("met_tables"), F.col("earlier.key").alias("met_keys")))
 
     def compare(rows: pa.Table) -> pa.Table:
         ids, part = rows.column("vec_id").to_numpy(), rows.column("part").to_numpy()
         table, low, high = (rows.column(c)[0].as_py() for c in ("table", "low", "high"))
         v = np.stack([np.frombuffer(x.as_buffer()) for x in rows.column("vector")])
-        keys = rows.column("keys").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        n = rows.column("n").to_numpy()
+        met = rows.column("met_tables").combine_chunks()
+        keys, row = np.zeros((len(ids), table), np.int64), np.repeat(np.arange(len(ids)), met.value_lengths().to_numpy())
+        keys[row, met.flatten().to_numpy()] = rows.column("met_keys").combine_chunks().flatten().to_numpy()
         a, b = np.flatnonzero(part == low), np.flatnonzero(part == high)
         i, j = np.nonzero(v[a] @ v[b].T >= threshold)
         i, j = a[i], b[j]
-        i, j = (x[(i < j if low == high else True) & (ids[i] != ids[j])] for x in (i, j))
+        if low == high:
+            i, j = i[i < j], j[i < j]
         # A pair that met in an earlier table was counted there.
-        new = np.concatenate([~(keys[i[k:k + 100_000], :table] == keys[j[k:k + 100_000], :table]).any(axis=1)
-                              for k in range(0, len(i), 100_000)] or [np.zeros(0, bool)])
-        links = np.bincount(i[new], minlength=len(ids)) + np.bincount(j[new], minlength=len(ids))
+        new = np.concatenate([~((keys[x] == keys[y]) & (keys[x] != 0)).any(axis=1)
+                              for x, y in ((i[k:k + 100_000], j[k:k + 100_000]) for k in range(0, len(i), 100_000))]
+                             or [np.zeros(0, bool)]) & (ids[i] != ids[j])
+        links = np.zeros(len(ids), np.int64)
+        np.add.at(links, i[new], n[j[new]])
+        np.add.at(links, j[new], n[i[new]])
         nearest, before = ids.copy(), None
         while before is None or (nearest != before).any():
             before = nearest.copy()
             np.minimum.at(nearest, i, before[j])
             np.minimum.at(nearest, j, before[i])
         some = (links > 0) | (nearest != ids)
-        return pa.table({"vec_id": ids[some], "links": links[some], "nearest": nearest[some]})
-
-    found = stored(dealt.groupBy("key", "low", "high").applyInArrow(compare, "vec_id long, links long, nearest long"), "links")
-    classes = connected_components(found.select(F.col("vec_id").alias("a"), F.col("nearest").alias("b")))
-    counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
-    return (vectors.select("vec_id").join(counts, "vec_id", "left")
-            .join(classes.withColumnRenamed("id", "vec_id"), "vec_id", "left")
+        return pa.table({"copy": rows.column("copy").filter(pa.array(some)), "leader": ids[some], "links": links[some],
+                         "nearest": nearest[some]})
+
+    found = stored(dealt.groupBy("key", "low", "high").applyInArrow(
+        compare, "copy binary, leader long, links long, nearest long"), "links")
+    # Different vectors under one id tie their groups together.
+    placed = members.join(copies, "copy")
+    tied = placed.groupBy("vec_id").agg(F.min("leader").alias("a"), F.max("leader").alias("z")).filter("a < z").join(
+        placed.select("vec_id", F.col("leader").alias("b")), "vec_id").select("a", "b")
+    classes = connected_components(found.select(F.col("leader").alias("a"), F.col("nearest").alias("b")).union(tied))
+    groups = (copies.join(found.groupBy("copy").agg(F.sum("links").alias("links")), "copy", "left")
+              .join(classes.withColumnRenamed("id", "leader"), "leader", "left")
+              .select("copy", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
+                      F.coalesce("component", "leader").alias("component")))
+    linked = members.join(groups, "copy").groupBy("vec_id").agg(
+        F.sum("links").alias("n_links"), F.min("component").alias("component"))
+    return (vectors.select("vec_id").join(linked, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))

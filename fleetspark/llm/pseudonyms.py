@@ -30,6 +30,10 @@ NUMBER = re.compile(
     r"|(?P<card>\d{13,19}(?!\w)|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}(?!\w))"
     r"|(?P<phone>\d{3}\)?[ .-]?\d{3}[ .-]\d{4}(?!\w))"
     r"|(?P<ssn>\d{3}-\d\d-\d{4}(?!\w))", re.ASCII)
+INTERNATIONAL = re.compile(r"\d{1,15}(?:[ .-]?\(\d{1,5}\)|[ .-]\d{1,12}){0,7}(?<!\D\d)(?!\w)", re.ASCII)
+# Telephone country codes with one and two digits; all others have three.
+SHORT_COUNTRY_CODES = set("1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 "
+                          "81 82 84 86 90 91 92 93 94 95 98".split())
 IBAN = re.compile(r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 DIGITS = re.compile(r"[0-9]+")
 BEFORE_AT = re.compile(r"[\w.+-]+$")
@@ -99,14 +103,22 @@ def _number(permuter: Permuter, m: re.Match, back: bool) -> str | None:
     digits = "".join(c for c in text if c.isdigit())
     if kind == "date":
         day, month, year = (text[8:], text[5:7], text[:4]) if text[4] == "-" else (text[:2], text[3:5], text[6:])
+        month_first = text[4] != "-" and int(month) > 12  # only such dates can't be read the other way round
+        if month_first:
+            day, month = month, day
         try:
             place = datetime.date(int(year), int(month), int(day)).toordinal() - FIRST_DAY
         except ValueError:
             return None
         if not 0 <= place < END_DAY - FIRST_DAY:
             return None
-        new = datetime.date.fromordinal(FIRST_DAY + permuter(place, END_DAY - FIRST_DAY, kind, back))
-        return new.isoformat() if text[4] == "-" else new.strftime(f"%d{text[2]}%m{text[2]}%Y")
+        new = None
+        while new is None or month_first and new.day <= 12:
+            place = permuter(place, END_DAY - FIRST_DAY, kind, back)
+            new = datetime.date.fromordinal(FIRST_DAY + place)
+        if text[4] == "-":
+            return new.isoformat()
+        return new.strftime(f"%m{text[2]}%d{text[2]}%Y" if month_first else f"%d{text[2]}%m{text[2]}%Y")
     if kind == "ip":
         parts = text.split(".")
         if max(map(int, parts)) > 255 or any(len(p) > 1 and p[0] == "0" for p in parts):
@@ -120,10 +132,19 @@ def _number(permuter: Permuter, m: re.Match, back: bool) -> str | None:
     return _refill(text, permuter.letters(digits, kind, back))
 
 
+def _international(permuter: Permuter, shape: str, back: bool) -> str | None:
+    """The pseudonym of a telephone number after its plus sign; the country stays."""
+    digits = "".join(c for c in shape if c.isdigit())
+    if not 8 <= len(digits) <= 15:
+        return None
+    code = next((digits[:k] for k in (1, 2) if digits[:k] in SHORT_COUNTRY_CODES), digits[:3])
+    return _refill(shape, code + permuter.letters(digits[len(code):], "phone", back))
+
+
 def pseudonymise(text: str, permuter: Permuter, back: bool = False) -> tuple[str, int]:
     """The text with pseudonyms for personal data, and how many there are; ``back`` undoes it.
 
-    Covers e-mail addresses, telephone, card (by check digit), account (IBAN)
+    Covers e-mail addresses, telephone (also international), card (by check digit), account (IBAN)
     and social security numbers, IPv4 addresses, dates from 1900 to 2099, and
     values assigned to a token, key, secret or password.
     """
@@ -153,8 +174,11 @@ def pseudonymise(text: str, permuter: Permuter, back: bool = False) -> tuple[str
                 found.append((*m.span(), _refill(m[0], plain[:2] + check + own)))
                 done = m.end()
         elif not (before.isalnum() or before == "_" or before == "." and a > 1 and text[a - 2].isdigit()):
-            m = NUMBER.match(text, a)
-            new = _number(permuter, m, back) if m else None
+            m = INTERNATIONAL.match(text, a) if before == "+" and not text[max(0, a - 2):a - 1].isalnum() else None
+            new = _international(permuter, m[0], back) if m else None
+            if new is None:
+                m = NUMBER.match(text, a)
+                new = _number(permuter, m, back) if m else None
             if new is not None:
                 found.append((*m.span(), new))
                 done = m.end()

@@ -1,6 +1,7 @@
 """Tokens, pseudonyms and vectors: exact round trips and brute force."""
 
 import os
+import re
 import zlib
 
 import numpy as np
@@ -111,3 +112,47 @@ def test_vectors_match_brute_force(spark, block):
     expected = {k: (int(near[k].sum()), int(component[k])) for k in range(len(v))} | {r[0]: (0, r[0]) for r in odd}
     assert near.any() and {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == expected
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got)
+
+
+def test_close_vectors_are_found_at_the_default_setting(spark):
+    rng, pairs = np.random.default_rng(8), 3000
+    a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.standard_normal((2, pairs, 32)))
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    cosine = rng.uniform(0.9301, 0.95, (pairs, 1))
+    b = cosine * a + np.sqrt(1 - cosine ** 2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    rows = [(k, x.tolist(), 1) for k, x in enumerate(np.concatenate([a, b]))]
+    got = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert got.filter("n_links > 0").count() >= 0.99 * 2 * pairs
+
+
+def test_copies_of_vectors_count_by_their_number(spark):
+    # Ids 1 to 3 are equal, 4 is close to them, 5 is far; id 2 comes twice, and id 6 has two different vectors.
+    rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [1.0, 0.0], 1), (4, [1.0, 0.1], 1), (5, [0.0, 1.0], 1),
+            (6, [1.0, 0.0], 2), (6, [0.0, 1.0], 2), (7, [0.0, 1.0], 2), (8, [1.0, 0.0], 2)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors.near_vectors(df).collect()}
+    assert got == {1: (3, 1), 2: (3, 1), 3: (3, 1), 4: (3, 1), 5: (0, 5), 6: (2, 6), 7: (1, 6), 8: (1, 6)}
+    assert near_vectors.near_vectors(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("text,shape", [
+    ("03/25/2021", r"(\d\d)/(1[3-9]|[23]\d)/\d{4}"), ("2021-03-25", r"\d{4}-\d\d-\d\d"),
+    ("+44 20 7946 0958", r"\+44 \d\d \d{4} \d{4}"), ("+442079460958", r"\+44\d{10}"),
+    ("+1 (212) 555-0123", r"\+1 \(\d{3}\) \d{3}-\d{4}"), ("+353 1 234 5678", r"\+353 \d \d{3} \d{4}")])
+def test_dates_and_telephones_keep_their_format(text, shape):
+    # Numbers made up for the test.
+    permuter = pseudonyms.Permuter(b"key")
+    new, n = pseudonyms.pseudonymise(f"on {text}, ok", permuter)
+    assert n == 1 and new != f"on {text}, ok" and re.fullmatch(f"on {shape}, ok", new)
+    assert pseudonyms.pseudonymise(new, permuter, back=True) == (f"on {text}, ok", 1)
+
+
+def test_spacing_of_a_telephone_number_makes_no_difference():
+    permuter = pseudonyms.Permuter(b"key")
+    plain, spaced = (pseudonyms.pseudonymise(t, permuter)[0] for t in ("+442079460958", "+44 20 7946 0958"))
+    assert plain == spaced.replace(" ", "")
+
+
+def test_other_numbers_stay():
+    for text in ("2021-25-03", "13/13/2021", "5+12345678", "+12 %", "a sum of +1 000"):
+        assert pseudonyms.pseudonymise(text, pseudonyms.Permuter(b"key")) == (text, 0)

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from fleetspark.llm.components import connected_components
 from fleetspark.llm.storage import stored
@@ -25,6 +26,12 @@ from fleetspark.llm.words import mix
 from fleetspark.sources.tables import read_table
 
 
+def unit_vectors(v: np.ndarray) -> np.ndarray:
+    """The rows at length 1, in double precision."""
+    v = v / np.abs(v).max(axis=1, keepdims=True)  # no overflow in the squares
+    return v / np.linalg.norm(v, axis=1, keepdims=True)
+
+
 def _same_cell(distance: float, width: float) -> float:
     """Chance that two points so far apart fall into one cell of a random projection."""
     t = width / distance
@@ -52,6 +59,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, width: float = 1.5
     with equal ids belong to one component, and exact repeats of a row count once.  Buckets of more than ``block`` vectors
     are split, and their parts compared pair by pair in separate tasks.
     """
+    # Vectors travel in the precision they came in.
+    form = "<f4" if isinstance(vectors.schema["embedding"].dataType.elementType, FloatType) else "<f8"
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), "label")
     usable = stored(vectors.filter("vec_id IS NOT NULL AND label IS NOT NULL AND embedding IS NOT NULL")
                     .filter(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf))
@@ -68,9 +77,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, width: float = 1.5
             starts = np.cumsum(sizes) - sizes
             for dim in np.unique(sizes):
                 rows = np.flatnonzero(sizes == dim)
-                v = flat[starts[rows][:, None] + np.arange(dim)]
-                v /= np.abs(v).max(axis=1, keepdims=True)  # no overflow in the squares
-                v /= np.linalg.norm(v, axis=1, keepdims=True)
+                given = flat[starts[rows][:, None] + np.arange(dim)]
+                v = unit_vectors(given)
                 rng = np.random.default_rng((seed, int(dim)))
                 cells = np.floor((v @ rng.standard_normal((dim, projections * tables))
                                   + rng.random(projections * tables) * width) / width).astype(np.int64)
@@ -83,7 +91,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, width: float = 1.5
                     "vec_id": batch.column("vec_id").take(pa.array(rows)),
                     "copy": pa.array([hashlib.blake2b(x.tobytes(), digest_size=16, salt=k.tobytes()).digest()
                                       for x, k in zip(v, kinds, strict=True)], pa.binary()),
-                    "vector": pa.array([x.tobytes() for x in v], pa.binary()),
+                    "vector": pa.array([x.tobytes() for x in given.astype(form)], pa.binary()),
                     "keys": pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), tables).cast(pa.list_(pa.int64()))})
 
     hashed = stored(usable.mapInArrow(buckets, "vec_id long, copy binary, vector binary, keys array<long>"), "buckets")
@@ -108,7 +116,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, width: float = 1.5
     def compare(rows: pa.Table) -> pa.Table:
         ids, part = rows.column("vec_id").to_numpy(), rows.column("part").to_numpy()
         table, low, high = (rows.column(c)[0].as_py() for c in ("table", "low", "high"))
-        v = np.stack([np.frombuffer(x.as_buffer()) for x in rows.column("vector")])
+        v = unit_vectors(np.frombuffer(b"".join(rows.column("vector").to_pylist()), form).reshape(len(ids), -1).astype(float))
         n = rows.column("n").to_numpy()
         met = rows.column("met_tables").combine_chunks()
         keys, row = np.zeros((len(ids), table), np.int64), np.repeat(np.arange(len(ids)), met.value_lengths().to_numpy())

@@ -136,11 +136,61 @@ def _table(rows: list[tuple], columns: dict[str, pa.DataType]) -> pa.Table:
 
 
 REPLY = {"group": pa.int32(), "hashes": pa.binary(), "starts": pa.binary(), "stops": pa.binary(), "wanted": pa.binary(),
-         "strings": pa.binary()}
-REPLY_SCHEMA = "group int, hashes binary, starts binary, stops binary, wanted binary, strings binary"
+         "strings": pa.binary(), "crowded": pa.binary()}
+REPLY_SCHEMA = "group int, hashes binary, starts binary, stops binary, wanted binary, strings binary, crowded binary"
+COUNTED = {"range": pa.int32(), "group": pa.int32(), "anchors": pa.binary(), "hashes": pa.binary(), "again": pa.binary()}
+COUNTED_SCHEMA = "range int, group int, anchors binary, hashes binary, again binary"
 WHOLE = 2**62
 
 
+def _all_of(column: pa.ChunkedArray, kind: type = np.uint64) -> np.ndarray:
+    """The numbers in all cells of a binary column."""
+    return np.concatenate([np.zeros(0, kind)] + [np.frombuffer(x.as_buffer(), kind) for x in column if x.is_valid])
+
+
+def crowded_anchors(counted: DataFrame, limit: int) -> DataFrame:
+    """Anchors with more than ``limit`` different segments, for each ``range`` and ``group`` that has some: ``crowded``.
+
+    ``counted`` lists the ``anchors`` and ``hashes`` of the different segments of each group.  A group reports an anchor
+    once, with the number of its segments and the smallest hash, so an anchor found everywhere loads no task more than
+    others.  Segments beyond a group's first count as different from those of other groups; an anchor may thus be called
+    crowded too early, but never too late.
+    """
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds, several, least = [], [], []
+            for anchors, hashes in zip(batch.column("anchors"), batch.column("hashes"), strict=True):
+                anchors, hashes = np.frombuffer(anchors.as_buffer(), np.uint64), np.frombuffer(hashes.as_buffer(), np.uint64)
+                order = np.lexsort((hashes, anchors))
+                kind, at, n = np.unique(anchors[order], return_index=True, return_counts=True)
+                kinds.append(kind.tobytes())
+                several.append(n.astype(np.int32).tobytes())
+                least.append(hashes[order][at].tobytes())
+            yield pa.RecordBatch.from_pydict({
+                "range": batch.column("range"), "group": batch.column("group"), "kinds": pa.array(kinds, pa.binary()),
+                "several": pa.array(several, pa.binary()), "least": pa.array(least, pa.binary())})
+
+    def add_up(reports: pa.Table) -> pa.Table:
+        kinds, least = _all_of(reports.column("kinds")), _all_of(reports.column("least"))
+        every, kind = np.unique(kinds, return_inverse=True)
+        order = np.lexsort((least, kind))
+        new = np.ones(len(kind), bool)
+        new[1:] = (np.diff(kind[order]) > 0) | (least[order][1:] != least[order][:-1])
+        different = np.bincount(kind[order][new], minlength=len(every)) + np.bincount(
+            kind, _all_of(reports.column("several"), np.int32) - 1, len(every))
+        hot, rows, at = (different > limit)[kind], [], 0
+        for part, group, own in zip(*(reports.column(c).to_pylist() for c in ("range", "group", "kinds")), strict=True):
+            n = len(own) // 8
+            if hot[at:at + n].any():
+                rows.append((part, group, kinds[at:at + n][hot[at:at + n]].tobytes()))
+            at += n
+        return _table(rows, {"range": pa.int32(), "group": pa.int32(), "crowded": pa.binary()})
+
+    return (counted.select("range", "group", "anchors", "hashes")
+            .mapInArrow(report, "range int, group int, kinds binary, several binary, least binary")
+            .groupBy("range").applyInArrow(add_up, "range int, group int, crowded binary"))
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = 200, docs_per_group: int = 2048) -> DataFrame:
     """Takes out each byte inside a ``length``-byte string that also starts anywhere else.
 
@@ -166,7 +216,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, docs_per_group: in
         return (mix(anchors) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
 
     def count(batch: pa.Table) -> pa.Table:
-        """Each distinct segment of the group, and whether it occurs again here; in range -1, anchors with several."""
+        """Each distinct segment of the group, and whether it occurs again here."""
         found = [(s.anchors, s.hashes) for _, _, _, s in _segments_of(batch.column("text"), length)]
         anchors, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
         hashes, at, n = np.unique(hashes, return_index=True, return_counts=True)
@@ -175,27 +225,18 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, docs_per_group: in
         for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
             rows.append((int(part[own[0]]), batch.column("group")[0].as_py(), anchors[own].tobytes(), hashes[own].tobytes(),
                          (n[own] > 1).tobytes()))
-        kinds, several = np.unique(anchors, return_counts=True)
-        rows.append((-1, batch.column("group")[0].as_py(), kinds[several > 1].tobytes(), several[several > 1].tobytes(), b""))
-        return _table(rows, {"range": pa.int32(), "group": pa.int32(), "anchors": pa.binary(), "hashes": pa.binary(),
-                             "again": pa.binary()})
-
-    def sizes_of_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for anchors, several in zip(batch.column("anchors"), batch.column("hashes"), strict=True):
-                yield pa.RecordBatch.from_pydict({"anchor": np.frombuffer(anchors.as_py(), np.int64),
-                                                  "n": np.frombuffer(several.as_py(), np.int64)})
+        return _table(rows, COUNTED)
 
     def without_crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for b in batch.to_pylist():
                 anchors = np.frombuffer(b["anchors"], np.uint64)
-                calm = ~np.isin(anchors, crowded)
+                calm = ~np.isin(anchors, np.frombuffer(b["crowded"] or b"", np.uint64))
                 if calm.any():
                     rows.append((b["range"], b["group"], anchors[calm].tobytes(), np.frombuffer(b["hashes"], np.uint64)[calm].tobytes(),
                                  np.frombuffer(b["again"], bool)[calm].tobytes()))
-            yield from _table(rows, dict(zip(batch.schema.names, batch.schema.types, strict=True))).to_batches()
+            yield from _table(rows, COUNTED).to_batches()
 
     def judge(blocks: pa.Table) -> pa.Table:
         """Segments found twice repeat whole; where an anchor has others too, one group sends the text of each."""
@@ -215,15 +256,14 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, docs_per_group: in
             k = int(whole.sum())
             if k or wanted.any():
                 rows.append((b["group"], own[whole].tobytes(), np.zeros(k, np.int64).tobytes(),
-                             np.full(k, WHOLE).tobytes(), own[wanted].tobytes(), b""))
+                             np.full(k, WHOLE).tobytes(), own[wanted].tobytes(), b"", b""))
             at += n
         return _table(rows, REPLY)
 
     def send(batch: pa.Table, replies: pa.Table) -> pa.Table:
         """The wanted segments of the group, once each, by range; without a hash, lists of strings of crowded anchors."""
         columns = {"range": pa.int32(), "group": pa.int32(), "hash": pa.int64(), "whole": pa.bool_(), "bytes": pa.binary()}
-        wanted, whole = (np.unique(np.concatenate([np.zeros(0, np.uint64)] + [
-            np.frombuffer(x.as_py(), np.uint64) for x in replies.column(c)])) for c in ("wanted", "hashes"))
+        wanted, whole, crowded = (np.unique(_all_of(replies.column(c))) for c in ("wanted", "hashes", "crowded"))
         if not len(wanted) and not len(crowded) or not batch.num_rows:
             return _table([], columns)
         group, rows, sent, strings = batch.column("group")[0].as_py(), [], set(), []
@@ -251,7 +291,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, docs_per_group: in
         _, same = np.unique(np.concatenate(lists), return_inverse=True)
         again = listed.column("whole").to_numpy()
         repeats = np.split((np.bincount(same, np.repeat(1 + again, sizes)) > 1)[same], np.cumsum(sizes)[:-1])
-        return [(g, b"", b"", b"", b"", x[r].tobytes())
+        return [(g, b"", b"", b"", b"", x[r].tobytes(), b"")
                 for g, x, r in zip(listed.column("group").to_pylist(), lists, repeats, strict=True) if r.any()]
 
     def compare(segments: pa.Table) -> pa.Table:
@@ -279,17 +319,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, docs_per_group: in
         for g in np.unique(group[segment]):
             own = group[segment] == g
             rows.append((int(g), hashes[segment[own]].tobytes(), (begin - starts[segment])[own].tobytes(),
-                         (stop - starts[segment])[own].tobytes(), b"", b""))
+                         (stop - starts[segment])[own].tobytes(), b"", b"", b""))
         return _table(rows + replies, REPLY)
 
     def cut(batch: pa.Table, replies: pa.Table) -> pa.Table:
         spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        none = [np.zeros(0, np.int64)]
-        hashes, begin, stop = (np.concatenate(none + [np.frombuffer(x.as_py(), np.int64) for x in replies.column(c)])
-                               for c in ("hashes", "starts", "stops"))
-        strings = np.concatenate([np.zeros(0, np.uint64)] + [np.frombuffer(x.as_py(), np.uint64) for x in replies.column("strings")])
-        order = np.argsort(hashes.view(np.uint64), kind="stable")
-        hashes, begin, stop = hashes.view(np.uint64)[order], begin[order], stop[order]
+        begin, stop = (_all_of(replies.column(c), np.int64) for c in ("starts", "stops"))
+        hashes, strings, crowded = (_all_of(replies.column(c)) for c in ("hashes", "strings", "crowded"))
+        order = np.argsort(hashes, kind="stable")
+        hashes, begin, stop = hashes[order], begin[order], stop[order]
         sizes, removed, kept = [], [], []
         for _, data, borders, s in _segments_of(batch.column("text"), length) if batch.num_rows else []:
             low, high = np.searchsorted(hashes, s.hashes, "left"), np.searchsorted(hashes, s.hashes, "right")
@@ -313,13 +351,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, docs_per_group: in
                          "kept": pa.array(kept, pa.binary())})
 
     by_group = dealt.groupBy("group")
-    counted_schema = "range int, group int, anchors binary, hashes binary, again binary"
-    counted = stored(by_group.applyInArrow(count, counted_schema), "segments")
-    crowded = np.array([r["anchor"] for r in counted.filter("range < 0").mapInArrow(sizes_of_anchors, "anchor long, n long")
-                        .groupBy("anchor").agg(F.sum("n").alias("n")).filter(F.col("n") > docs_per_group).collect()],
-                       np.int64).view(np.uint64)
-    judged = (counted.filter("range >= 0").mapInArrow(without_crowded, counted_schema)
+    counted = stored(by_group.applyInArrow(count, COUNTED_SCHEMA), "segments")
+    crowds = stored(crowded_anchors(counted, docs_per_group), "crowded-anchors")
+    judged = (counted.join(crowds, ["range", "group"], "left").mapInArrow(without_crowded, COUNTED_SCHEMA)
               .groupBy("range").applyInArrow(judge, REPLY_SCHEMA))
+    none = F.lit(b"")
+    judged = judged.union(crowds.select("group", *[none] * 5, "crowded"))
     compared = (by_group.cogroup(judged.groupBy("group"))
                 .applyInArrow(send, "range int, group int, hash long, whole boolean, bytes binary")
                 .groupBy("range").applyInArrow(compare, REPLY_SCHEMA))

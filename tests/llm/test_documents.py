@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from fleetspark.llm import divergence, intervals, mixing, near_copies, passages, sharding
@@ -107,6 +108,19 @@ def test_repeated_bytes_of_a_passage_in_every_document(spark, monkeypatch):
     assert len(got) == len(texts)
 
 
+def test_anchors_seen_once_in_many_groups_are_crowded(spark):
+    pack = lambda *numbers: np.array(numbers, np.uint64).tobytes()
+    # Anchor 7 has another segment in each group, anchor 8 the same one everywhere, the others are rare.
+    counted = spark.createDataFrame(
+        [(0, g, pack(7, 8, 100 + g), pack(1000 + g, 5, 2000 + g)) for g in range(50)]
+        + [(1, g, pack(*[9] * 10), pack(*range(g * 10, g * 10 + 10))) for g in range(2)],
+        "range int, group int, anchors binary, hashes binary")
+    found = {(r["range"], r["group"]): bytes(r["crowded"]) for r in intervals.crowded_anchors(counted, 16).collect()}
+    assert found == {(0, g): pack(7) for g in range(50)} | {(1, g): pack(9) for g in range(2)}
+    assert {r["range"] for r in intervals.crowded_anchors(counted, 20).collect()} == {0}
+    assert intervals.crowded_anchors(counted, 50).count() == 0
+
+
 def test_near_copies(spark, texts):
     changed = texts[2][1].split() if len(texts[2][1].split()) > 300 else max((t for _, t in texts[:40]), key=len).split()
     original = " ".join(changed)

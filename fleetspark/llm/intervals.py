@@ -29,6 +29,7 @@ from fleetspark.llm.words import _BYTE_CODES, mix, powers, slices, text_bytes
 from fleetspark.sources.tables import read_table
 
 GRAM = 64
+RANGES = 8  # merges per group of documents; small ones stay in the processor's cache
 
 
 class Segments:
@@ -207,7 +208,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, docs_per_group: in
     if length < GRAM:
         raise ValueError(f"strings need at least {GRAM} bytes")
     groups = max(1, -(-docs.count() // docs_per_group))
-    ranges = 2 * groups
+    ranges = RANGES * groups
     dealt = (docs.select(F.col("doc_id").cast("long"), "text")
              .withColumn("group", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(groups)).cast("int"))
              .repartition("group"))

@@ -1,4 +1,4 @@
-"""Queries for maintenance planning: incidents, survival, drift, alarm limits and forecasts."""
+"""Queries for maintenance planning: incidents, survival, drift, alarm limits, forecasts and past cases."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetspark.ml import forecast
+from fleetspark.ml import forecast, past_cases
+from fleetspark.ml.features import MEASURES
 from fleetspark.operators import reliability
 from fleetspark.plans.base import VALID_INSPECTIONS_SQL, open_tables, utc_date
 
@@ -132,3 +133,37 @@ def forecast_device_defects(spark: SparkSession, data_dir: str, as_of: dt.dateti
     """Which devices will show a defect in the next 30 days, from what was known at ``as_of``."""
     t = open_tables(spark, data_dir)
     return forecast.forecast_defects(t.readings, t.inspections, as_of, horizon)
+
+
+def similar_past_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar inspected readings of other devices for each anomaly, and what was found there."""
+    t = open_tables(spark, data_dir)
+    return past_cases.similar_past_cases(t.readings, t.inspections)
+
+
+def _per_measure(template: str, between: str = ", ") -> str:
+    return between.join(template.format(m) for m in MEASURES)
+
+
+SIMILAR_PAST_CASES_SQL = f"""
+WITH sent AS (
+  SELECT reading_id, device_id, timestamp, airflow_rate, rotation_speed, abs(air_pressure) AS air_pressure, temperature,
+         CAST(delay AS DOUBLE) AS delay, CAST(density AS DOUBLE) AS density,
+         ((CAST(delay AS DOUBLE) > 155 AND rotation_speed > 800) OR temperature > 101
+          OR (CAST(density AS DOUBLE) > 4.6 AND air_pressure < 840)) IS TRUE AS is_anomaly
+  FROM readings WHERE device_id IS NOT NULL),
+filled AS (
+  SELECT reading_id, device_id, timestamp, is_anomaly, {_per_measure("coalesce(last_value({0} IGNORE NULLS) OVER w, 0.0) AS {0}")}
+  FROM sent WINDOW w AS (PARTITION BY device_id ORDER BY timestamp, reading_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+spread AS (SELECT {_per_measure("coalesce(nullif(stddev_pop({0}), 0), 1) AS s_{0}")} FROM filled),
+results AS (SELECT device_id, timestamp, bool_or(defect = 1) AS defect_found FROM inspections WHERE defect IS NOT NULL GROUP BY ALL),
+cases AS (SELECT min(reading_id) AS case_id, device_id, defect_found, {_per_measure("{0}")}
+          FROM filled JOIN results USING (device_id, timestamp) GROUP BY device_id, timestamp, defect_found, {_per_measure("{0}")}),
+pairs AS (
+  SELECT q.reading_id, c.case_id, sqrt({_per_measure("((q.{0} - c.{0}) / s_{0}) ** 2", " + ")}) AS distance, c.defect_found
+  FROM filled q JOIN cases c ON q.is_anomaly AND q.device_id <> c.device_id CROSS JOIN spread)
+SELECT reading_id, CAST(row_number() OVER (PARTITION BY reading_id ORDER BY distance, case_id) AS INTEGER) AS rank,
+       case_id, distance, defect_found
+FROM pairs QUALIFY rank <= 5
+"""

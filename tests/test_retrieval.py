@@ -94,3 +94,9 @@ def test_offline_generator_answers_from_context():
     prompt = [{"role": "system", "content": "Context:\nPassage: first\nPassage: second\n"},
               {"role": "user", "content": "why?"}]
     assert chat.offline_generator([prompt]) == ["first"]
+
+
+def test_embedding_reads_each_text_once(spark, capsys):
+    texts = spark.createDataFrame([("a b a",)], "text string")
+    texts.select(tickets.hashed_term_embedding(F.col("text"), dim=64).alias("e")).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1

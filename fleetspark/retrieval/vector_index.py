@@ -125,20 +125,10 @@ class VectorIndex:
 
 
 class _StoredTree(knn._Tree):
-    """The boxes of all levels of a stored index, as the search walks them."""
+    """The leaves of a stored index as the blocks of a search."""
 
     def __init__(self, index: VectorIndex, axes: int):
         self.axes = range(axes)
-        leaves = index.leaves()
         self.block_size = index.leaf_rows
         self.targets = index.entries().select(F.col("id").alias("_id"), "_vec", "_from", "_to", F.col("leaf").alias("_block"))
-        depth = max(1, _depth(leaves.agg(F.max("leaf")).first()[0] or 1))
-        level_of = F.floor((F.length(F.bin("leaf")) - 1) / 3).cast("int")
-
-        def above(level: int):  # the node of a level over a leaf; a leaf higher up stands for itself
-            return F.expr(f"shiftright(leaf, 3 * greatest(_level - {level}, 0))")
-
-        boxes = leaves.withColumn("_level", level_of)
-        self.levels = [boxes.groupBy(above(level - 1).alias("_node"), above(level).alias("_child")).agg(
-            F.array(*[F.min(F.col("_low")[i]) for i in self.axes]).alias("_low"),
-            F.array(*[F.max(F.col("_high")[i]) for i in self.axes]).alias("_high")) for level in range(1, depth + 1)]
+        self.boxes = knn._boxes(index.leaves().withColumnRenamed("leaf", "_block"))

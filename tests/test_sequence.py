@@ -109,3 +109,23 @@ def test_exact_knn_with_a_group_of_copies_matches_brute_force(spark):
     for q in vecs:
         want = [n for _, n in sorted((math.dist(vecs[q], vecs[n]), n) for n in vecs if n != q)[:3]]
         assert [n for _, n in sorted(got[q])] == want, q
+
+
+def test_exact_knn_sends_each_query_to_few_blocks(spark, monkeypatch):
+    import numpy as np
+
+    from fleetspark.operators import knn
+
+    vectors = np.random.default_rng(5).normal(size=(3000, 6))
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, v array<double>")
+    placed = knn._placed(knn._prepare(points, "id", "v", "euclidean", 6), np.eye(6).tolist())
+    asking = placed.withColumn("_reach", F.lit(None).cast("double"))
+    assert knn._Tree(placed, 6).visits(asking, None).count() <= 2 * 3000
+    monkeypatch.setattr(knn, "BLOCK", 500)  # several blocks, so that bounds and boxes matter
+    got = {}
+    for r in knn.exact_knn(points, "id", "v", 3).collect():
+        got.setdefault(r["q_id"], {})[r["rank"]] = r["n_id"]
+    distance = np.linalg.norm(vectors[:, None] - vectors[None], axis=2)
+    np.fill_diagonal(distance, np.inf)
+    want = np.argsort(distance, axis=1)[:, :3]
+    assert [[got[i][r] for r in (1, 2, 3)] for i in range(3000)] == want.tolist()

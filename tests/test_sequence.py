@@ -129,3 +129,20 @@ def test_exact_knn_sends_each_query_to_few_blocks(spark, monkeypatch):
     np.fill_diagonal(distance, np.inf)
     want = np.argsort(distance, axis=1)[:, :3]
     assert [[got[i][r] for r in (1, 2, 3)] for i in range(3000)] == want.tolist()
+
+
+def test_searches_deal_groups_by_their_number_and_read_the_points_once(spark):
+    from fleetspark.operators import knn
+
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    vectors = spark.createDataFrame([(i, [float(i % 37), float(i % 11)]) for i in range(500)], "id long, v array<double>")
+    found = knn.exact_knn(vectors.mapInPandas(count, vectors.schema), "id", "v", 2)
+    # The rows of a search are few bytes, by which Spark alone would put them all into one task.
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 1000 and read.value == 500

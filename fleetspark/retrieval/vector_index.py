@@ -130,5 +130,5 @@ class _StoredTree(knn._Tree):
     def __init__(self, index: VectorIndex, axes: int):
         self.axes = range(axes)
         self.block_size = index.leaf_rows
-        self.targets = index.entries().select(F.col("id").alias("_id"), "_vec", "_from", "_to", F.col("leaf").alias("_block"))
+        self.targets = index.entries().select(F.col("id").alias("_id"), "_vec", "_from", "_to", F.col("leaf").cast("long").alias("_block"))
         self.boxes = knn._boxes(index.leaves().withColumnRenamed("leaf", "_block"))

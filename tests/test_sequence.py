@@ -111,6 +111,18 @@ def test_exact_knn_with_a_group_of_copies_matches_brute_force(spark):
         assert [n for _, n in sorted(got[q])] == want, q
 
 
+def test_smallest_ids_of_copy_groups_are_found_in_one_pass_and_stored(spark):
+    from fleetspark.operators import knn
+
+    rows = [(i, [float(i % 7), 1.0]) for i in range(100)] + [(i, [float(i), 2.0]) for i in range(100, 120)]
+    points = spark.createDataFrame(rows, "_id long, _vec array<double>")
+    members, smallest = knn._copy_groups(points, 5)
+    assert "Join" not in smallest._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r["_id"] for r in members.collect()) == list(range(100))
+    assert sorted((r["_vec"][0], r["_order"], r["_id"]) for r in smallest.collect()) == [
+        (float(g), i, g + 7 * i) for g in range(7) for i in range(6)]
+
+
 def test_exact_knn_sends_each_query_to_few_blocks(spark, monkeypatch):
     import numpy as np
 

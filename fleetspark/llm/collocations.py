top_collocations: word windows are packed in one pass per piece of text

Symptom: the phrase collocation query spent 742 task seconds per GB of documents, 566 of them in Python.
Evidence: the stage that counts word windows took 246 of its 378 task seconds; in a profile of that function two thirds went into packing, which went through all windows again for every group and turned words into Python strings one at a time.
Fix: windows are sorted by group once and their words joined as Arrow columns; equal windows are found by one sort of a combined key instead of three sorts.
Effect: at 0.6 GB of input CPU 776 -> 516 s, shuffle 2.16 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 37 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 10690 -> 2834 s, shuffle 23.94 -> 22.62 GB, spill 0.04 -> 0.04 GB, read 12.71 -> 12.71 GB, longest task 212 -> 34 s, peak JVM execution memory of a task 1879 -> 1879 MB; with hot keys, at 0.6 GB of input CPU 289 -> 278 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -14,6 +14,7 @@ grows with the number of words and frequent phrases, not of all windows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -33,7 +34,7 @@ GROUP = 8_000_000  # bytes of text whose windows are added up in one task
 
 
 def _windows(texts: pa.Array, size: int) -> tuple[pa.Array, list[np.ndarray]]:
-    """The distinct words of some texts, and for each word its number and those of the words after it (0: none)."""
+    """The distinct words of some texts after an empty one, and for each word its number and those of the words after it (0: none)."""
     ended = pc.binary_join_element_wise(texts, *pa.array([".", ""], pa.large_string()))
     words = pc.list_flatten(pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(ended), PIECE_END, " . ")))
     coded = words.filter(pc.not_equal(words, "")).dictionary_encode()
@@ -45,30 +46,38 @@ def _windows(texts: pa.Array, size: int) -> tuple[pa.Array, list[np.ndarray]]:
     for k in range(1, size):
         columns.append(np.where(columns[-1] > 0, numbers[k:k - size], 0))
     full = columns[0] > 0
-    return known, [c[full] for c in columns]
+    return pa.concat_arrays([pa.array([""], known.type), known]), [c[full] for c in columns]
 
 
 def _added_up(columns: list[np.ndarray], times: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Distinct rows in rising order, with the sum of their times."""
     width = max((int(c.max(initial=0)) for c in columns), default=0) + 1
-    key = columns[0]
+    key, most = columns[0], width
     for c in columns[1:]:
-        key = np.unique(key, return_inverse=True)[1] * width + c  # stays below the square of the number of rows
-    order = np.argsort(key, kind="stable")
+        if most * width > 2**63:  # ranks keep the key below the square of the number of rows
+            ranked, key = np.unique(key, return_inverse=True)
+            most = len(ranked)
+        key, most = key * width + c, most * width
+    order = np.argsort(key)
     first = np.flatnonzero(np.diff(key[order], prepend=-1))
-    return [c[order][first] for c in columns], np.add.reduceat(times[order], first) if len(first) else times
-
-
-def _packed(words: pa.Array, columns: list[np.ndarray], times: np.ndarray) -> tuple[str, bytes, list[int]]:
-    """Windows, word by word in the smallest integers, with only the words that occur in them."""
-    used = np.zeros(len(words) + 1, bool)
-    for c in columns:
-        used[c] = True
-    used[0] = False
-    place = np.cumsum(used)
-    place[0] = 0
-    known = words.take(pa.array(np.flatnonzero(used) - 1)).to_pylist()
-    return " ".join(known), np.stack([place[c] for c in columns]).astype(np.min_scalar_type(len(known))).tobytes(), times
+    return [c[order[first]] for c in columns], np.add.reduceat(times[order], first) if len(first) else times
+
+
+def _blocks(lang: str, words: pa.Array, columns: list[np.ndarray], times: np.ndarray, dealt: np.ndarray) -> pa.RecordBatch:
+    """One row for each group that windows are dealt to, with only the words that occur there, numbered in the smallest integers."""
+    order = np.argsort(dealt, kind="stable")
+    parts, starts = np.unique(dealt[order], return_index=True)
+    borders = np.append(starts, len(order)).astype(np.int32)
+    used, windows = [np.zeros(0, np.int32)], []
+    for a, b in pairwise(borders):
+        numbers = pa.array(np.concatenate([c[order[a:b]] for c in columns]).astype(np.int32)).dictionary_encode()
+        used.append(numbers.dictionary.to_numpy())
+        windows.append(numbers.indices.to_numpy().astype(np.min_scalar_type(len(used[-1]))).tobytes())
+    known = pa.LargeListArray.from_arrays(np.cumsum([len(u) for u in used]), words.cast(pa.string()).take(pa.array(np.concatenate(used))))
+    return pa.RecordBatch.from_pydict({
+        "lang": pa.array([lang] * len(parts), pa.string()), "part": pa.array(parts.astype(np.int32)),
+        "words": pc.binary_join(known, " "),
+        "windows": pa.array(windows, pa.binary()), "times": pa.ListArray.from_arrays(borders, times[order])})
 
 
 def count_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10) -> DataFrame:
@@ -90,24 +99,19 @@ def count_phrases(docs: DataFrame, longest: int = 3, min_count: int = 10) -> Dat
                 for a, b in slices(pc.binary_length(texts).to_numpy(zero_copy_only=False), SLICE):
                     words, columns = _windows(texts[a:b], longest)
                     columns, times = _added_up(columns, np.ones(len(columns[0]), np.int64))
-                    codes = np.concatenate([np.zeros(1, np.uint64), pd.util.hash_array(np.array(words.to_pylist(), object), categorize=False)])
+                    codes = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
                     dealt = mix(codes[columns[0]] * np.uint64(31) + codes[columns[min(1, longest - 1)]]) % np.uint64(groups)
-                    for part in np.unique(dealt):
-                        mine = dealt == part
-                        packed = _packed(words, [c[mine] for c in columns], times[mine])
-                        yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip((lang.as_py(), part, *packed), (
-                            pa.string(), pa.int32(), pa.string(), pa.binary(), pa.list_(pa.int64())), strict=True)],
-                            ["lang", "part", "words", "windows", "times"])
+                    yield _blocks(lang.as_py(), words, columns, times, dealt.astype(np.min_scalar_type(groups)))
 
     def add(blocks: pa.Table) -> pa.Table:
         """Adds up equal windows; words that only continue rare phrases become empty."""
         known = pc.split_pattern(blocks.column("words").combine_chunks().cast(pa.large_string()), " ")
         words = pa.concat_arrays([pa.array([""], pa.large_string()), known.flatten()]).dictionary_encode()
-        codes, start, windows = words.indices.to_numpy(), 0, []
+        codes, start, windows = words.indices.to_numpy(), 1, []
         times = [x.values.to_numpy() for x in blocks.column("times")]
         for n, block, t in zip(pc.list_value_length(known).to_pylist(), blocks.column("windows"), times, strict=True):
             numbers = np.frombuffer(block.as_py(), np.min_scalar_type(n)).reshape(longest, len(t)).astype(np.int64)
-            windows.append(codes[np.where(numbers > 0, numbers + start, 0)])
+            windows.append(codes[numbers + start])
             start += n
         columns, times = _added_up([c.astype(np.int64) for c in np.concatenate(windows, axis=1)], np.concatenate(times))
         for k in range(longest, 1, -1):

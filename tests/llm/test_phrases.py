@@ -5,6 +5,8 @@ import random
 import re
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetspark.llm import collocations, phrase_index
@@ -96,3 +98,20 @@ def test_collocations_of_odd_texts(spark, monkeypatch, tmp_path):
     got = sorted(tuple(r) for r in collocations.top_collocations(spark, str(tmp_path)).collect())
     assert got and got == by_sql(f"SELECT * FROM read_parquet('{tmp_path}/documents.parquet/*.parquet')")
     assert collocations.collocations(docs.limit(0)).count() == 0
+
+
+def test_windows_travel_in_one_row_for_each_group():
+    words = pa.array(["", "new", "york", "city"], pa.large_string())
+    columns = [np.array(c) for c in ([1, 1, 2, 3], [2, 0, 3, 0], [3, 0, 0, 0])]
+    blocks = collocations._blocks("en", words, columns, np.array([5, 6, 7, 8]), np.array([900, 2, 900, 2]))
+    assert blocks.to_pydict() == {
+        "lang": ["en", "en"], "part": [2, 900], "words": ["new city ", "new york city "], "times": [[6, 8], [5, 7]],
+        "windows": [bytes([0, 1, 2, 2, 2, 2]), bytes([0, 1, 1, 2, 2, 3])]}
+    none = np.zeros(0, np.int64)
+    assert collocations._blocks("en", words, [none] * 3, none, none).num_rows == 0
+
+
+def test_equal_windows_add_up_whatever_their_number_of_words():
+    rows = [(3_000_000, 1, 2, 3), (5, 0, 0, 0), (3_000_000, 1, 2, 3), (3_000_000, 1, 2, 4)]
+    columns, times = collocations._added_up([np.array(c) for c in zip(*rows)], np.array([1, 2, 3, 4]))
+    assert list(zip(*(c.tolist() for c in columns), times.tolist())) == [(5, 0, 0, 0, 2), (3_000_000, 1, 2, 3, 4), (3_000_000, 1, 2, 4, 4)]

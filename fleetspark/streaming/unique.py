stream_unique_readings: a batch reads only stored readings of its own dates

Symptom: every run of the stream without repeated readings read and shuffled the whole stored table again, and its writes took longer than the comparison itself.
Evidence: over three runs the stored table was scanned for 446,199 and 677,158 rows, although partitioned by date, because an anti join prunes no partitions; new rows were shuffled twice, and each task wrote one small file for each date.
Fix: the dates of a batch are read first, from its time column alone, and select the stored partitions; new and stored readings then meet in one window; rows are dealt by date before they are written.
Effect: at 1 GB of input CPU 809 -> 518 s, shuffle 2.49 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 4.36 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 243 -> 201 MB; at 6 GB of input CPU 2905 -> 1532 s, shuffle 15.03 -> 11.94 GB, spill 0.00 -> 0.00 GB, read 27.80 -> 26.01 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 897 -> 486 s, shuffle 2.53 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 4.38 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 243 -> 201 MB.

@@ -1,7 +1,7 @@
 """A copy of the reading stream without readings that were sent again.
 
-Copies have equal reading times, so the table is partitioned by date and a
-batch is compared only with the dates it touches, however old they are.  No
+Copies have equal reading times, so the table is partitioned by date and only
+the dates that a batch touches are read again, however old they are.  No
 state grows with the stream.  Rows are stored under the number of their
 batch, and a batch that is repeated replaces itself.
 """
@@ -17,27 +17,35 @@ UNIQUE = "unique_readings"
 LANDING_COLUMNS = ["reading_id", "source_file", "arrived_at"]
 
 
-def first_copies(readings: DataFrame) -> DataFrame:
-    """Of readings equal in all but their landing columns, the one that arrived first; NULL equals NULL."""
+def first_copies(readings: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Of readings equal in all but their landing columns, the one that arrived first; none where ``known`` has a copy.
+
+    NULL equals NULL.
+    """
     sent = [c for c in readings.columns if c not in LANDING_COLUMNS]
-    copies = Window.partitionBy(*sent).orderBy("arrived_at", "reading_id")
-    return readings.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+    rows = readings.withColumn("_new", F.lit(True))
+    if known is not None:
+        rows = rows.unionByName(known.select(*sent, F.lit(False).alias("_new")), allowMissingColumns=True)
+    copies = Window.partitionBy(*sent).orderBy("_new", "arrived_at", "reading_id")
+    return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1 AND _new").drop("_copy", "_new")
+
+
+def same_dates(stored: DataFrame, readings: DataFrame) -> DataFrame:
+    """Stored readings of the dates that occur in ``readings``; partitions of other dates aren't read."""
+    days = [r[0] for r in readings.select(F.unix_date(F.to_date("timestamp"))).distinct().collect()]
+    same = F.unix_date("_date").isin([d for d in days if d is not None])
+    return stored.where(same | F.col("_date").isNull() if None in days else same)
 
 
 def run_unique_stream(readings_stream: DataFrame, store: Store) -> DataFrame:
     """One triggered run over the readings that arrived since the last; returns the table of distinct readings."""
     columns = readings_stream.columns
-    sent = [c for c in columns if c not in LANDING_COLUMNS]
 
     def save(arrived: DataFrame, batch: int) -> None:
-        rows = first_copies(arrived).withColumns({"_date": F.to_date("timestamp"), "_batch": F.lit(batch)})
-        if store.exists(UNIQUE):
-            # The join on the date prunes the stored partitions.
-            kept = store.table(UNIQUE).where(F.col("_batch") != batch).alias("kept")
-            rows = rows.alias("new")
-            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"kept.{c}")) for c in [*sent, "_date"]]
-            rows = rows.join(kept, same, "left_anti")
-        store.write_partitions(UNIQUE, rows, ["_date", "_batch"])
+        known = same_dates(store.table(UNIQUE).where(F.col("_batch") != batch), arrived) if store.exists(UNIQUE) else None
+        rows = first_copies(arrived, known).withColumns({"_date": F.to_date("timestamp"), "_batch": F.lit(batch)})
+        # Rows of a date are written together, or each task would add a small file to every date.
+        store.write_partitions(UNIQUE, rows.hint("rebalance", F.col("_date")), ["_date", "_batch"])
 
     query = (readings_stream.writeStream.foreachBatch(save).option("checkpointLocation", store.checkpoint(UNIQUE))
              .queryName(f"{store.database}_{UNIQUE}").trigger(availableNow=True).start())

@@ -68,3 +68,21 @@ def test_unique_stream_keeps_first_copies_across_restarts(spark, folder, tmp_pat
         readings.where((F.col("arrived_at") >= low) & (F.col("arrived_at") < high)).write.mode("append").parquet(source)
         kept = unique.run_unique_stream(spark.readStream.schema(readings.schema).parquet(source), store)
     compare(kept, unique.UNIQUE_READINGS_SQL, data_dir(folder))
+
+
+def test_unique_stream_reads_only_dates_of_new_readings_again(spark, tmp_path):
+    days = [T0, T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=2), None]
+    old = spark.createDataFrame([_reading(k, None if k % 2 else "1", at, 50.0 + k, T0) for k, at in enumerate(days * 2)], READING)
+    later = T0 + dt.timedelta(days=9)
+    new = spark.createDataFrame([_reading(8, "1", days[0], 50.0, later), _reading(9, None, None, 57.0, later), _reading(10, "1", None, None, later),
+                                 _reading(11, "1", None, None, later)], READING)
+    store, source = Store.fresh(spark, "unique-dates"), str(tmp_path / "readings")
+    for rows in (old, new):
+        rows.write.mode("append").parquet(source)
+        kept = unique.run_unique_stream(spark.readStream.schema(READING).parquet(source), store)
+    assert sorted(r["reading_id"] for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 6, 7, 10]
+    stored = store.table(unique.UNIQUE)
+    assert {r["timestamp"] for r in unique.same_dates(stored, new).collect()} == {T0, None}
+    assert {r["timestamp"] for r in unique.same_dates(stored, old.where("reading_id = 1")).collect()} == {days[1]}
+    plan = unique.same_dates(stored, new)._jdf.queryExecution().executedPlan().toString()
+    assert "_date" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]

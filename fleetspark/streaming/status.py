stream_device_status: one file for each bucket of devices

Symptom: the device status stream spent more task time on writing and reading back 501 status rows than on its readings.
Evidence: each task added a small file to every bucket it had rows for, so the next run scanned the 64 buckets in up to 96 tasks; the three writes took 27 of about 48 task seconds.
Fix: status rows, one for each device, are dealt by bucket before they are written.
Effect: at 1 GB of input CPU 795 -> 458 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.99 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 1628 -> 896 s, shuffle 0.02 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.07 -> 17.90 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 723 -> 462 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.99 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -46,7 +46,8 @@ def run_status_stream(readings_stream: DataFrame, store: Store, buckets: int = 6
             rows = others.unionByName(changed)
         else:
             rows = changed
-        store.write_partitions(STATUS, rows, ["_bucket"])
+        # Rows of a bucket are written together, or each task would add a small file to every bucket.
+        store.write_partitions(STATUS, rows.repartition("_bucket"), ["_bucket"])
         changed.unpersist()
 
     query = (latest_status(readings_stream).writeStream.outputMode("update").foreachBatch(save)

@@ -48,3 +48,14 @@ def test_rescued_values_move_into_their_columns(spark, tmp_path):
     again = repair.repair_bronze(job)
     assert again.where("repaired > 0").isEmpty() and again.agg(F.sum("still_rescued")).first()[0] == 8
     assert sorted(job.bronze().collect(), key=str) == stored
+
+
+def test_status_has_one_file_for_each_bucket(spark, tmp_path):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    readings, store = read_table(spark, folder, "readings"), Store.fresh(spark, "status-files")
+    source = str(tmp_path / "readings")
+    for wave in range(2):
+        readings.where(F.abs(F.hash("reading_id")) % 2 == wave).write.mode("append").parquet(source)
+        status.run_status_stream(spark.readStream.schema(readings.schema).parquet(source), store, buckets=4)
+        stored = store.table(status.STATUS)
+        assert len(stored.inputFiles()) == stored.select("_bucket").distinct().count() == 4
